@@ -21,6 +21,10 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def _seconds_interval(secs: Column) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
+
+
 def coord_key(c: Column | str, decimals: int = 4) -> Column:
     """Coordinate key: the coordinate times 10^decimals, rounded half away from zero.
 
@@ -52,7 +56,7 @@ def epoch_to_instant(c: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ, whatever the session zone."""
-    return F.timestampadd("SECOND", F.unix_seconds(ts), _epoch_ntz())
+    return _epoch_ntz() + _seconds_interval(F.unix_seconds(ts))
 
 
 def utc_date(ts: Column) -> Column:
@@ -73,7 +77,7 @@ def utc_hour_start(ts: Column) -> Column:
 
 def local_wall_clock(ts: Column, offset_seconds: Column) -> Column:
     """Wall-clock time at a fixed UTC offset, as TIMESTAMP_NTZ (session zone plays no part)."""
-    return F.timestampadd("SECOND", F.unix_seconds(ts) + offset_seconds.cast("bigint"), _epoch_ntz())
+    return _epoch_ntz() + _seconds_interval(F.unix_seconds(ts) + offset_seconds.cast("bigint"))
 
 
 def keyed_uuid(*parts: Column | str) -> Column:

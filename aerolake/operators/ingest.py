@@ -139,7 +139,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def weather_rows(parsed: DataFrame) -> DataFrame:
     """Accepted weather answers as staging rows (before one row per run and site is kept).
 
-    Carries lat_key, lon_key and the ordering columns fetched_at and body.
+    Carries lat_key, lon_key and the raw columns (fetched_at and body order the rows).
     """
     f = lambda n: F.col(f"f_{n}")
     temps = {n: two_decimal_number(kelvin_to_celsius(f(n))).cast("float")
@@ -175,10 +175,7 @@ def weather_rows(parsed: DataFrame) -> DataFrame:
         F.col("run_id"),
         F.col("lat_key"),
         F.col("lon_key"),
-        F.col("attempt"),
-        F.col("location_id"),
-        F.col("fetched_at"),
-        F.col("body"),
+        *[F.col(c) for c in schemas.RAW_COLUMNS if c != "run_id"],
     )
 
 
@@ -198,10 +195,7 @@ def pollution_rows(parsed: DataFrame) -> DataFrame:
         F.col("run_id"),
         F.col("lat_key"),
         F.col("lon_key"),
-        F.col("attempt"),
-        F.col("location_id"),
-        F.col("fetched_at"),
-        F.col("body"),
+        *[F.col(c) for c in schemas.RAW_COLUMNS if c != "run_id"],
     )
 
 
