@@ -363,3 +363,29 @@ def normalize_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.colocated_site_groups(read_table(spark, data_dir, "locations"))
 
+
+
+# -- models --------------------------------------------------------------------------------------
+
+def aqi_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import models
+
+    return models.aqi_level_classifier(staged_pollution(spark, data_dir))
+
+
+def pm25_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import models
+
+    return models.pm25_nowcast(joined_history(spark, data_dir))
+
+
+def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import models
+
+    return models.climate_clusters(staged_weather(spark, data_dir), staged_pollution(spark, data_dir))
+
+
+def weather_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import models
+
+    return models.weather_anomaly_scores(joined_history(spark, data_dir))
