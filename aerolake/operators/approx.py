@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolake import schemas
 from aerolake.functions.columns import utc_date
 from aerolake.operators.registry import nfc_text_key
+from aerolake.shipping import ship_aerolake
 
 
 def approx_distinct_sites_daily(weather_raw: DataFrame, pollution_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -30,6 +31,7 @@ def approx_frequent_descriptions(meteo: DataFrame, min_share: float = 0.01) -> D
     Counting by key is a hash aggregation with map-side combine, so counts are
     exact at no extra cost; only the total is brought to the driver (one number).
     """
+    ship_aerolake(meteo.sparkSession)
     rows = meteo.where(F.col("description").isNotNull())
     # normalise only distinct texts, then sum their counts per key
     per_text = rows.groupBy("description").agg(F.count(F.lit(1)).alias("n"))

@@ -12,6 +12,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from aerolake.functions.columns import EARTH_RADIUS_KM, coord_key, haversine_km
+from aerolake.shipping import ship_aerolake
 
 KEY = ["lat_key", "lon_key"]
 
@@ -91,6 +92,7 @@ def nfc_text_key(texts: pd.Series) -> pd.Series:
 
 
 def normalize_location_names(locations: DataFrame) -> DataFrame:
+    ship_aerolake(locations.sparkSession)
     cleaned = locations.select("location_id", "name", clean_name(F.col("name")).alias("name_clean"))
     return cleaned.select("location_id", "name", "name_clean", name_match_key(F.col("name_clean")).alias("match_key"))
 
