@@ -142,3 +142,42 @@ def colocated_site_groups(locations: DataFrame, max_km: float = 2.0, checkpoint:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("location_id"), F.col("label").alias("group_id"),
                                               "group_size")
+
+
+# DuckDB SQL stating what poll_targets_sql returns, over views named after the input tables.
+POLL_TARGETS_SQL = """
+        WITH k AS (
+          SELECT location_id, lat, lon, CAST(round(lat * 1e4) AS BIGINT) AS lat_key,
+                 CAST(round(lon * 1e4) AS BIGINT) AS lon_key
+          FROM locations WHERE active AND lat IS NOT NULL AND lon IS NOT NULL)
+        SELECT lat_key, lon_key, arg_min(location_id, location_id) AS location_id,
+               arg_min(lat, location_id) AS lat, arg_min(lon, location_id) AS lon, count(*) AS n_registered
+        FROM k GROUP BY lat_key, lon_key
+"""
+
+
+# DuckDB SQL stating what duplicate_locations_sql returns, over views named after the input tables.
+DUPLICATE_LOCATIONS_SQL = """
+        WITH k AS (
+          SELECT location_id, CAST(round(lat * 1e4) AS BIGINT) AS lat_key, CAST(round(lon * 1e4) AS BIGINT) AS lon_key
+          FROM locations WHERE lat IS NOT NULL AND lon IS NOT NULL)
+        SELECT lat_key, lon_key, count(DISTINCT location_id) AS n_ids, list_sort(list(DISTINCT location_id)) AS location_ids
+        FROM k GROUP BY lat_key, lon_key HAVING count(DISTINCT location_id) >= 2
+"""
+
+
+# DuckDB SQL stating what registry_validation_sql returns, over views named after the input tables.
+REGISTRY_VALIDATION_SQL = """
+        WITH k AS (
+          SELECT *, CAST(round(lat * 1e4) AS BIGINT) AS lat_key, CAST(round(lon * 1e4) AS BIGINT) AS lon_key
+          FROM locations),
+        shared AS (
+          SELECT lat_key, lon_key FROM k WHERE lat_key IS NOT NULL AND lon_key IS NOT NULL
+          GROUP BY ALL HAVING count(*) > 1)
+        SELECT location_id, 'no_coordinates' AS rule FROM k WHERE lat IS NULL OR lon IS NULL
+        UNION ALL SELECT location_id, 'lat_out_of_range' FROM k WHERE lat < -90 OR lat > 90
+        UNION ALL SELECT location_id, 'lon_out_of_range' FROM k WHERE lon < -180 OR lon > 180
+        UNION ALL SELECT location_id, 'no_name' FROM k WHERE name IS NULL OR trim(name) = ''
+        UNION ALL SELECT location_id, 'no_country' FROM k WHERE country IS NULL
+        UNION ALL SELECT location_id, 'shared_key' FROM k JOIN shared USING (lat_key, lon_key)
+"""
