@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.functions.columns import utc_date
+from aerolake.plans.lake import clustered_for_write
 
 
 def export_by_day(history: DataFrame, target: str) -> None:
@@ -17,7 +18,7 @@ def export_by_day(history: DataFrame, target: str) -> None:
     dt_meteo go to the default NULL partition.
     """
     out = history.select(*schemas.HISTORY_COLUMNS, utc_date(F.col("dt_meteo")).alias("obs_date"))
-    (out.repartition("obs_date")
+    (clustered_for_write(out, "obs_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("obs_date")

@@ -50,6 +50,17 @@ def run_bucket(run_id) -> F.Column:
     return F.when(run_id.isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(run_id), F.lit(RUN_BUCKETS))).cast("int")
 
 
+def clustered_for_write(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by the partition columns of a partitioned write.
+
+    Without it every task writes one file per partition value it holds, so the
+    file count grows with tasks times values.  The rebalance hint lets adaptive
+    execution coalesce small groups and split a hot value over several tasks,
+    so files stay near the advisory size whatever the skew.
+    """
+    return df.hint("rebalance", *cols)
+
+
 class Lake:
     """Tables of one deployment, stored as parquet folders under `root`."""
 
@@ -119,7 +130,7 @@ class Lake:
 
     def _write_history(self, df: DataFrame, mode: str, dynamic: bool = False) -> None:
         out = df.select(*schemas.HISTORY_COLUMNS).withColumn("run_bucket", run_bucket(F.col("run_id")))
-        writer = out.write.mode(mode).partitionBy("run_bucket")
+        writer = clustered_for_write(out, "run_bucket").write.mode(mode).partitionBy("run_bucket")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(HISTORY))
@@ -167,7 +178,7 @@ class Lake:
             new_rows = incoming
         token = uuid.uuid4().hex[:12]
         new_rows = self.stage(token, "landing", new_rows)
-        new_rows.write.mode("append").partitionBy("feed", "fetch_date").parquet(self.path("landing"))
+        clustered_for_write(new_rows, "feed", "fetch_date").write.mode("append").partitionBy("feed", "fetch_date").parquet(self.path("landing"))
         self._register("landing")
         return new_rows.drop("fetch_date")
 

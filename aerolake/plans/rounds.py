@@ -4,8 +4,8 @@ One Spark application does what used to be three jobs run in sequence:
 
 1. land both raw feeds (checked against their declared schema) before
    anything is replaced;
-2. ingest weather and air pollution: staged rows and rejects are written to a
-   pending folder first; staging and rejects are replaced only when both
+2. ingest weather and air pollution: each feed is parsed once into a pending
+   folder, and its staged rows and rejects are written beside it; staging and rejects are replaced only when both
    ingests have succeeded, so a failed ingest leaves every table as it was;
 3. join the published staging tables by run and coordinate key, and append to
    history only the keys it lacks.
@@ -35,8 +35,10 @@ def ingest_round(lake: Lake, weather_raw: DataFrame, pollution_raw: DataFrame) -
     lake.land(both_feeds(weather_raw, pollution_raw))
 
     token = uuid.uuid4().hex[:12]
-    w_parsed = ingest.parse_answers(weather_raw, "weather")
-    p_parsed = ingest.parse_answers(pollution_raw, "pollution")
+    # Parsing is the costly step: parse each feed once and derive staging and
+    # rejects from the written copy (which also cuts lineage for retries).
+    w_parsed = lake.stage(token, "weather_parsed", ingest.parse_answers(weather_raw, "weather"))
+    p_parsed = lake.stage(token, "pollution_parsed", ingest.parse_answers(pollution_raw, "pollution"))
     meteo = lake.stage(token, "meteo", ingest.table_view(
         ingest.keep_latest(ingest.weather_rows(w_parsed), schemas.METEO_COLUMNS), schemas.METEO_COLUMNS))
     w_rej = lake.stage(token, "weather_rejects", ingest.rejects(w_parsed))
