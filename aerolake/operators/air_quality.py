@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import utc_date, utc_month
-from aerolake.operators.sequences import SITE, bucket_of
+from aerolake.operators.sequences import SITE, bucket_of, previous_in_order
 
 
 def _dbl(c: str):
@@ -195,3 +195,28 @@ def approx_pollutant_quantiles(pollution: DataFrame, accuracy: int = 10000) -> D
         .select(*SITE, "measure", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                 F.col("_q")[2].alias("p99"))
     )
+
+
+def aqi_level_transitions(pollution: DataFrame) -> DataFrame:
+    """How often each site's air-quality level moves from one level to another.
+
+    Readings of a site with both an observation time and a level are taken in
+    order of time, then run; every reading after the first is paired with the
+    one before it.  One row per site and (from_aqi, to_aqi) pair that occurs:
+    the number of moves and their share of all moves out of from_aqi at that
+    site (staying at a level counts as a move to the same level).
+
+    The pairing partitions by site and time bucket, so a busy site does not
+    land in one task; the final shares are over at most levels squared rows
+    per site.
+    """
+    rows = pollution.where(F.col("dt").isNotNull() & F.col("aqi").isNotNull()).select(
+        *SITE, "dt", "run_id", F.col("aqi").cast("int").alias("aqi"))
+    paired = previous_in_order(rows, ["dt", "run_id"], ["aqi"], "dt")
+    moves = (
+        paired.where(F.col("prev_aqi").isNotNull())
+        .groupBy(*SITE, F.col("prev_aqi").alias("from_aqi"), F.col("aqi").alias("to_aqi"))
+        .agg(F.count(F.lit(1)).alias("n_moves"))
+    )
+    out_of = Window.partitionBy(*SITE, "from_aqi")
+    return moves.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(out_of))

@@ -200,6 +200,10 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_quality.pollution_episodes(staged_pollution(spark, data_dir))
 
 
+def aqi_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return air_quality.aqi_level_transitions(staged_pollution(spark, data_dir))
+
+
 def pollutant_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_quality.pollutant_outliers(staged_pollution(spark, data_dir))
 

@@ -191,3 +191,20 @@ def test_colocated_groups_match_brute_force(spark):
         groups.setdefault(find(i), []).append(i)
     exp = {i: (min(g), len(g)) for g in groups.values() for i in g}
     assert got == exp
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_aqi_level_transitions(spark, data_root, folder):
+    p = ingest.stage_pollution(read_raw(spark, os.path.join(data_root, folder), "pollution")).cache()
+    got = {(r.lat_key, r.lon_key, r.from_aqi, r.to_aqi): (r.n_moves, r.share)
+           for r in air_quality.aqi_level_transitions(p).collect()}
+    rows = _pdf(p.where("dt is not null and aqi is not null"), ["dt"]).sort_values(["ts", "run_id"])
+    want = {}
+    for site, grp in rows.groupby(KEYS):
+        levels = [int(a) for a in grp.aqi]
+        for a, b in zip(levels, levels[1:]):
+            want[(*site, a, b)] = want.get((*site, a, b), 0) + 1
+    assert {k: v[0] for k, v in got.items()} == want
+    for (lat, lon, a, b), (n, share) in got.items():
+        out = sum(m for (la, lo, fa, _), m in want.items() if (la, lo, fa) == (lat, lon, a))
+        assert math.isclose(share, n / out, rel_tol=1e-12)
