@@ -1,0 +1,29 @@
+"""Intermediate tables in the folder that all machines of a cluster share."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aerolake.plans.lake import shared_folder
+from aerolake.shipping import ship_aerolake
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name below the session's checkpoint folder."""
+    return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df once and read it back: later steps neither repeat its work nor depend on its executors."""
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """Make this package importable in the executors' Python workers."""
+    ship_aerolake(spark)
+    return spark
