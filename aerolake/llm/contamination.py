@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolake.llm.flat import small_batches
-from aerolake.llm.stored import prepared
+from aerolake.shipping import ship_aerolake
 
 #: Bytes that separate words: all of ASCII but digits and letters; capitals become lower case.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -101,7 +101,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
     nothing; repeated rows are judged alike; items without item_id are named
     by an empty string.
     """
-    spark = prepared(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_aerolake(spark)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), "text")
     blocks = max(1, -(-items.count() // block_items))
     items = items.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)))

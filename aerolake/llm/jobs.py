@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import contamination, language, packing, token_files, url_rules
-from aerolake.llm.stored import new_path
+from aerolake.llm import contamination, language, packing, repeated_passages, similar_texts, token_files, toxicity, url_rules
+from aerolake.storage import new_path
 
 #: Host, path and verdict of the crawl's standing rules.
 URL_RULES = [
@@ -66,3 +66,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False))).select("text", "lang"))
     judged = language.predict(docs.select("doc_id", "text"), model)
     return judged.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+#: Scores from here on mark a text as toxic.
+TOXIC_FROM = 0.3
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents outside the held-out quarter."""
+    return toxicity.train(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    judged = toxicity.score(docs, toxicity_model(docs, read(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return judged.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"), "hits")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_texts.similar_groups(read(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the passages that an earlier one has already."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    kept = repeated_passages.without_repeats(docs)
+    return kept.select("doc_id", "text", "removed", F.size("removed").alias("n_removed"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.flat import small_batches, text_slices
-from aerolake.llm.stored import prepared
+from aerolake.shipping import ship_aerolake
 
 BUCKETS = 1 << 13
 #: Letters a-z and all non-ASCII bytes have numbers of their own; anything else parts words.
@@ -85,7 +85,8 @@ def train(labelled: DataFrame, sample_rows: int = 2000, most_languages: int = 25
     trigram counts.  That bound is all that keeps the fit small; the choice of
     rows does not depend on partitioning.
     """
-    spark = prepared(labelled.sparkSession)
+    spark = labelled.sparkSession
+    ship_aerolake(spark)
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not counts:
@@ -136,7 +137,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letters is `und` with score 0, as is every
     text if nothing was learned.  Whole texts count, whatever their length.
     """
-    spark = prepared(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_aerolake(spark)
     shared = spark.sparkContext.broadcast(model)
     own = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
     schema = docs.select(*own).schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")

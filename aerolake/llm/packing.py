@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.flat import small_batches
-from aerolake.llm.stored import prepared, stored
+from aerolake.shipping import ship_aerolake
+from aerolake.storage import stored
 from aerolake.llm.token_ids import SharedTokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -32,7 +33,8 @@ def token_pieces(docs: DataFrame, size: int = 2048, end_id: int = 0, tokenizer:
     A null or empty text is the end token alone.  Other columns are ignored;
     repeated rows and rows with a null doc_id are kept as they come.
     """
-    shared = SharedTokenizer(prepared(docs.sparkSession), tokenizer)
+    ship_aerolake(docs.sparkSession)
+    shared = SharedTokenizer(docs.sparkSession, tokenizer)
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm import id_codec
-from aerolake.llm.stored import prepared
+from aerolake.shipping import ship_aerolake
 from aerolake.llm.token_ids import SharedTokenizer
 
 SEGMENTS = "file int, segment int, n_ids long, payload binary"
@@ -34,7 +34,8 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: st
     next to each other; rows with a null doc_id have no place in the order and
     are left out.
     """
-    shared = SharedTokenizer(prepared(docs.sparkSession), tokenizer)
+    ship_aerolake(docs.sparkSession)
+    shared = SharedTokenizer(docs.sparkSession, tokenizer)
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,7 +71,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     `start` counts the ids of all documents before it.  Only segment sizes,
     not payloads, are read to work that out.
     """
-    prepared(spark)
+    ship_aerolake(spark)
     stored = spark.read.schema(SEGMENTS).parquet(path)
     files = stored.groupBy("file").agg(F.sum("n_ids").alias("n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
