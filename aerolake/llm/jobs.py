@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import contamination, language, packing, repeated_passages, similar_texts, token_files, toxicity, url_rules
+from aerolake.llm import contamination, language, packing, repeated_bytes, repeated_passages, similar_texts, token_files, toxicity, url_rules
 from aerolake.storage import new_path
 
 #: Host, path and verdict of the crawl's standing rules.
@@ -95,3 +95,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     kept = repeated_passages.without_repeats(docs)
     return kept.select("doc_id", "text", "removed", F.size("removed").alias("n_removed"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur elsewhere."""
+    return repeated_bytes.cut_repeated_bytes(read(spark, data_dir, "documents")).drop("spans", "kept")

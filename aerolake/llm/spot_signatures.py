@@ -18,22 +18,26 @@ ANCHORS = (
     "mit no of on or para pas por que qui said say sich sur that the there this to un una und une von was were with y zu"
 ).split()
 CHAIN = 3  # words in a signature
+FEW = 6
 MARK = "\u0001"
 
 
 def spot_signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as 32-bit numbers in longs.
 
-    A text without any anchor that enough words follow has one signature, of
-    all its words, so equal texts always have equal fingerprints; a null text
-    counts as empty.
+    Where fewer than FEW anchors have enough words after them, every run of as
+    many words is a signature too, and a text too short even for that has one of
+    all its words.  So every text has a fingerprint, and equal texts have equal
+    ones; a null text counts as empty.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     marked = F.regexp_replace(F.regexp_replace(words, rf" (?:{'|'.join(ANCHORS)})(?= )", MARK), f"{MARK}+", MARK)
     chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=((?: [^ {MARK}]+{MARK}?){{{CHAIN}}}))"), F.lit(1))
     number = lambda chain: F.xxhash64(chain).bitwiseAND(F.lit(0xFFFFFFFF))
     found = F.array_sort(F.array_distinct(F.transform(chains, lambda c: number(F.replace(c, F.lit(MARK), F.lit(""))))))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(number(F.trim(words))))
+    runs = F.regexp_extract_all(words, F.lit(" (?=((?:[^ ]+ ){%d}))" % CHAIN), F.lit(1))
+    every = F.array_sort(F.array_union(found, F.transform(runs, lambda c: number(F.concat(F.lit(" "), F.trim(c))))))
+    return F.when(F.size(found) >= FEW, found).when(F.size(every) > 0, every).otherwise(F.array(number(F.trim(words))))
 
 
 def fingerprint(signatures: Column) -> Column:
