@@ -7,9 +7,10 @@ need only be ordered as far as that reaches, and of that order only the runs of
 equals matter, so equal digests replace the sorted arrays:
 
 1. Each phrase start owns the windows (strings of `length` bytes) in which it is
-   the first one.  All of them hold the same `length / 2` bytes next to it, so if
-   those occur once in the corpus, none of its windows repeats.  Most text ends here.
-2. For the rest, the whole stretch of text under a phrase's windows is compared.
+   the first one, in bundles of up to BUNDLE neighbours.  What all windows of a
+   bundle have in common is looked up first: if it occurs once in the corpus,
+   none of them repeats.  Most text ends here.
+2. For the rest, the whole stretch of text under a bundle is compared.
    Equal stretches repeat with all their windows.
 3. Only where a group has different stretches, at the edges of repeats, are
    single windows compared, of one stretch of each kind.
@@ -35,6 +36,7 @@ from aerolake.storage import stored
 
 GRAM = 8
 PHRASE_BITS = 6  # a phrase starts at one in 64 places
+BUNDLE = 80
 _random = np.random.default_rng(404)
 BYTE = _random.integers(0, 2**64, 256, np.uint64)
 BASE = int(_random.integers(0, 2**62)) * 4 + 1
@@ -56,12 +58,12 @@ class Digests:
 
 
 def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """near, known, stretch, text number, first and last window for each phrase start's windows.
+    """near, known, stretch, text number, first and last window for each bundle of windows.
 
-    `near` is the digest of the bytes next to the phrase start.  Windows in
-    which no phrase starts have none (`known` is false).
+    `near` is the digest of what the bundle's windows have in common.  Windows
+    in which no phrase starts have none (`known` is false).
     """
-    digests, half = Digests(data), length // 2
+    digests = Digests(data)
     place = np.arange(max(0, len(data) - GRAM + 1))
     at = place[digests.of(place, place + GRAM) >> np.uint64(64 - PHRASE_BITS) == 0] if len(place) else place
     text = np.searchsorted(ends, at, "right") - 1
@@ -72,12 +74,11 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
     last = ends[:-1] - 1
     last[text] = at  # the last phrase start of each text stays
     every = np.arange(len(top))
-    parts = [  # the phrase start is in the window's first half, later in it, or beyond it; or none follows
-        (text, np.maximum(before + 1, at - half), at, at, at + half),
-        (text, np.maximum(before + 1, at + GRAM - length), at - half - 1, at + GRAM - half, at + GRAM),
-        (text, before + 1, at + GRAM - length - 1, None, None),
-        (every, last + 1, top, None, None),
-    ]
+    parts = []
+    for near in range(0, length - GRAM + 1, BUNDLE):  # by how far before the phrase start the windows begin
+        far = min(near + BUNDLE - 1, length - GRAM)
+        parts.append((text, np.maximum(before + 1, at - far), at - near, at - near, at - far + length))
+    parts += [(text, before + 1, at + GRAM - length - 1, None, None), (every, last + 1, top, None, None)]
     out = []
     for k, (number, low, high, start, end) in enumerate(parts):
         high = np.minimum(high, top[number])
