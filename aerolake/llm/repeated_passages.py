@@ -30,14 +30,18 @@ REMOVED = "removed array<struct<start:int,length:int>>"
 
 
 def units_of(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of runs of sentences with at least `least_words` words each.
+    """(start, end, digest) of sentences with at least `least_words` words, and of runs of shorter ones.
 
-    A run ends as soon as it is long enough, so after one long sentence two
-    texts that share a passage cut it alike.  A short rest is no unit.
+    A run of short sentences ends as soon as it is long enough or a long one
+    follows, so texts that share a passage cut it alike, whatever stands before
+    it.  What is left of a run that stays short is no unit.
     """
     start, words = 0, []
     for sentence in SENTENCE.finditer(text):
-        words += words_of(sentence[0])
+        own = words_of(sentence[0])
+        if len(own) >= least_words:
+            start, words = sentence.start(), []
+        words += own
         if len(words) >= least_words:
             yield start, sentence.end(), xxhash.xxh3_128_digest(b" ".join(words))
             start, words = sentence.end(), []

@@ -8,8 +8,8 @@ how the rest of each set spreads over parts of the hash range; what is left is
 verified on the texts.
 
 A shingle that very many texts share is not expanded into all their pairs:
-first each of them is compared with the smallest of the group, and texts that
-are connected by then need no further comparison.  Only pairs between different
+first each of them is compared with the most typical one of the group, and texts
+that are connected by then need no further comparison.  Only pairs between different
 components are looked at in a second round, so no link between components is lost.
 """
 
@@ -31,7 +31,7 @@ from aerolake.storage import stored
 #: Shingles are counted by this many low bits of their hash.  Counts only order
 #: the shingles, so sharing a counter costs time at worst, never a result.
 COUNTER_BITS = 20
-#: Parts of the hash range for the spread of a set; each part is one byte.
+#: Parts of the hash range for the spread of a set.
 PARTS = 128
 
 
@@ -57,42 +57,40 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 def profiles(docs: DataFrame, percent: int) -> DataFrame:
     """For each text its set's size, digest, first shingles (rare first) and spread."""
-    common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scale = common.value
+        scale = counts.value
         for batch in small_batches(batches):
-            sizes, digests, firsts, spreads = [], [], [], []
+            sizes, digests, firsts, spreads, typical = [], [], [], [], []
             for found in shingle_sets(batch.column("text")):
-                order = np.lexsort((found, scale[(found & np.uint64(len(scale) - 1)).astype(np.int64)]))
+                common = scale[(found & np.uint64(len(scale) - 1)).astype(np.int64)]
+                order = np.lexsort((found, common))
+                typical.append(float(common.mean()) if len(found) else 0.0)  # an original has fewer words of its own than its edited copies
                 least = -(-percent * len(found) // 100)  # of any set that is alike enough, as many are shared
                 firsts.append(found[order[: len(found) - least + 1]].view(np.int64) if len(found) else np.zeros(0, np.int64))
                 sizes.append(len(found))
                 digests.append(np.array([found.sum(dtype=np.uint64), (found * (found >> np.uint64(7))).sum(dtype=np.uint64)]).tobytes())
                 parts = np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=PARTS)
-                spreads.append(np.minimum(parts, 65535).astype("<u2").tobytes())
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64())), pa.array(spreads, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "size", "digest", "first", "spread"])
+                spreads.append(np.minimum(parts, 127).astype(np.int8))
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int8())), pa.array(typical, pa.float64())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "size", "digest", "first", "spread", "typical"])
 
-    return docs.mapInArrow(profile, "doc_id long, size long, digest binary, first array<long>, spread binary")
+    return docs.mapInArrow(profile, "doc_id long, size long, digest binary, first array<long>, spread array<byte>, typical double")
 
 
-def _may_match(percent: int, a: Column, b: Column) -> Column:
-    """The length filter: the smaller set has at least `percent` of the larger one."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_match(percent: int) -> Column:
+    """The length filter, and a bound on what two sets share from how they spread over the hash range."""
+    a, b = F.col("size_a"), F.col("size_b")
+    alike = F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y).cast("long"))
+    shared = F.aggregate(alike, F.lit(0).cast("long"), lambda total, n: total + n)
+    full = F.greatest(F.array_max("spread_a"), F.array_max("spread_b")) == 127  # parts of huge sets may have more
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (full | ((100 + percent) * shared >= percent * (a + b)))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs `a, b` whose sets share at least `percent` of their union."""
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = [batch.column(c).to_numpy() for c in ("size_a", "size_b")]
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int64) for c in ("spread_a", "spread_b"))
-            shared = np.minimum(x, y).sum(axis=1)  # at most so many shingles are in both
-            keep = pa.array((100 + percent) * shared >= percent * (n[0] + n[1]))
-            yield batch.select(["a", "b"]).filter(keep)
-
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(small_batches(batches, "text_a"), "text_b"):
             keep = []
@@ -101,11 +99,12 @@ def verified(pairs: DataFrame, docs: DataFrame, spreads: DataFrame, percent: int
                 keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda table, key, *cols: table.select(F.col("doc_id").alias(key), *[F.col(c).alias(f"{c}_{key}") for c in cols])
-    pairs = pairs.join(side(spreads, "a", "size", "spread"), "a").join(side(spreads, "b", "size", "spread"), "b")
-    pairs = stored(pairs.where(_may_match(percent, F.col("size_a"), F.col("size_b"))).mapInArrow(near, "a long, b long"), "pairs")
-    texts = pairs.join(side(docs, "a", "text"), "a").join(side(docs, "b", "text"), "b")
-    return stored(texts.mapInArrow(exact, "a long, b long").distinct(), "links")
+    both = pairs.join(_side(texts, "a", "text"), "a").join(_side(texts, "b", "text"), "b")
+    return stored(both.mapInArrow(exact, "a long, b long").distinct(), "links")
+
+
+def _side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    return table.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -125,27 +124,32 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     member = stored(named.select("doc_id", "digest", "size").join(classes, ["digest", "size"]).select("doc_id", "class"), "classes")
     alone = known.join(member.where("doc_id = class").select("doc_id").distinct(), "doc_id", "left_semi")
 
-    first = alone.select("doc_id", "size", F.posexplode("first").alias("place", "shingle"))
-    groups = first.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub < other").drop("other")
-    shared = stored(first.join(groups, "shingle"), "shared")
-    spreads = alone.select("doc_id", "size", "spread")
-    links = verified(shared.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), docs, spreads, percent)
+    first = alone.select("doc_id", F.posexplode("first").alias("place", "shingle"))
+    again = first.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    shared = stored(first.join(again, "shingle"), "shared")
+    texts = stored(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+
+    traits = stored(alone.join(texts.select("doc_id"), "doc_id", "left_semi").select("doc_id", "size", "spread", "typical"), "traits")
+    hubs = shared.join(traits.select("doc_id", "typical"), "doc_id").groupBy("shingle").agg(F.max_by("doc_id", "typical").alias("a"))
+    asked = stored(shared.select("shingle", F.col("doc_id").alias("b")).join(hubs, "shingle").where("a <> b").select("a", "b").distinct(), "asked")
+    pairs = asked.join(_side(traits, "a", "size", "spread"), "a").join(_side(traits, "b", "size", "spread"), "b").where(_may_match(percent))
+    links = verified(pairs.select("a", "b"), texts, percent)
     parts = stored(connected_components(links), "parts")
 
     placed = shared.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    placed = stored(placed.join(apart, "shingle"), "apart")
-    side = lambda k: placed.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "size", "place", "component", "hub")])
+    placed = placed.join(apart, "shingle").join(traits.select("doc_id", "size", "spread"), "doc_id")
+    side = lambda k: placed.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "size", "place", "component", "spread")])
     a, b = F.col("size_a"), F.col("size_b")
     rest = F.least(a - F.col("place_a"), b - F.col("place_b"))  # at most so many shingles can still be shared
-    crossed = side("a").join(side("b").drop("hub_b"), "shingle").where(
+    crossed = side("a").join(side("b"), "shingle").where(
         (F.col("component_a") < F.col("component_b"))
-        & (F.col("doc_id_a") != F.col("hub_a")) & (F.col("doc_id_b") != F.col("hub_a"))
-        & _may_match(percent, a, b)
         & ((100 + percent) * (rest + F.least("place_a", "place_b")) >= percent * (a + b))
+        & _may_match(percent)
     )
-    more = verified(crossed.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), docs, spreads, percent)
+    crossed = crossed.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    more = verified(crossed.join(asked, ["a", "b"], "left_anti").join(asked.toDF("b", "a"), ["a", "b"], "left_anti"), texts, percent)
     parts = connected_components(links.union(more)) if more.take(1) else parts
 
     found = member.join(parts.withColumnRenamed("node", "class"), "class", "left")

@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 #: Chunks remembered per Python worker; beyond it the memory starts afresh.
@@ -37,6 +37,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def pack(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class SharedTokenizer:
     """A tokenizer file read once on the driver and sent to the executors."""
 
@@ -60,13 +65,12 @@ class IdEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
-        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join(map(re.escape, special)) or "(?!)", re.IGNORECASE)
+        self._special = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
 
     def _run(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [pack(x.ids) for x in found]
 
     def _learn(self, chunks: list[str]) -> None:
         """Remember the ids of new chunks; plain lower-case words go straight to the merge model."""
@@ -74,7 +78,7 @@ class IdEncoder:
         for c in chunks:
             if LOWER_WORD.fullmatch(c):
                 symbols = c if c.isascii() else c.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-                self._known[c] = np.array([t.id for t in self._model.tokenize(symbols)], "<u4").tobytes()
+                self._known[c] = pack([t.id for t in self._model.tokenize(symbols)])
             else:
                 other.append(c)
         self._known.update(zip(other, self._run(other), strict=True))
@@ -83,11 +87,12 @@ class IdEncoder:
         """Ids as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if SEPARATORS.search(text) or self._whole.search(text):
+        lower = text.lower()
+        if SEPARATORS.search(text) or any(s in lower for s in self._special):
             return self._run([text])[0]
         try:
             text.encode("latin-1")
-            text = text.lower()  # one to one within these characters, and the tokenizer does the same
+            text = lower  # one to one within these characters, and the tokenizer does the same
         except UnicodeEncodeError:
             pass
         chunks, known = LAST_MARKS.sub(r" \1", text).split(), self._known
