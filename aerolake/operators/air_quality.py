@@ -111,10 +111,10 @@ def pollution_episodes(pollution: DataFrame, threshold: float = 4.0) -> DataFram
     rows = pollution.where(F.col("dt").isNotNull() & F.col("aqi").isNotNull())
     rows = rows.withColumn("_b", bucket_of(F.col("dt"))).withColumn("_key", F.struct("dt", "run_id"))
     good = F.when(F.col("aqi") < F.lit(threshold), F.col("_key"))
-    w_after = Window.partitionBy(*SITE, "_b").orderBy("dt", "run_id").rowsBetween(0, Window.unboundedFollowing)
+    w_after = Window.partitionBy(*SITE, "_b").orderBy(F.desc("dt"), F.desc("run_id")).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_next_good_in", F.min(good).over(w_after))
     first_good = rows.groupBy(*SITE, "_b").agg(F.min(good).alias("_g"))
-    w_later = Window.partitionBy(*SITE).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    w_later = Window.partitionBy(*SITE).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     bridge = first_good.select(*SITE, "_b", F.min("_g").over(w_later).alias("_next_good_later"))
     bad = (
         rows.where(F.col("aqi") >= F.lit(threshold))

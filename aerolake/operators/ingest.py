@@ -56,19 +56,6 @@ def _bound_type(feed: str, name: str, accepts: str) -> str:
     return _SPARK_TYPE[accepts]
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound: give every core work when the input has few splits.
-
-    Large inputs already arrive in many file splits and are left as they are;
-    a small input read from one file would otherwise be parsed by one task.
-    """
-    spark = raw.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores * 2)
-    return raw
-
-
 def parse_answers(raw: DataFrame, feed: str) -> DataFrame:
     """Raw columns, the bound fields (prefixed ``f_``), ``reason`` and coordinate keys.
 
@@ -76,7 +63,6 @@ def parse_answers(raw: DataFrame, feed: str) -> DataFrame:
     """
     fields = _fields(feed)
     deep = feed == "pollution"
-    raw = spread_for_parsing(raw)
     flat = raw.select(*schemas.RAW_COLUMNS, flat_entries(parse_object(F.col("body")), deep).alias("_flat"))
     flat = flat.select(*schemas.RAW_COLUMNS, "_flat", reversed_keys(F.col("_flat")).alias("_rkeys"))
     values = flat.select(

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from aerolake.functions.columns import local_wall_clock, utc_month
 from aerolake.operators.sequences import SITE
 
-SPLIT_AT = "2025-01-18 00:00:00"
+SPLIT_AT = 1737158400  # 2025-01-18 00:00 UTC, in epoch seconds
 CONCENTRATIONS = ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
 
 
 def _split_instant():
-    return F.to_utc_timestamp(F.lit(SPLIT_AT).cast("timestamp_ntz"), "UTC")
+    return F.timestamp_seconds(F.lit(SPLIT_AT))
 
 
 def _dbl(c: str):
@@ -102,16 +102,16 @@ def pm25_nowcast(history: DataFrame, max_iter: int = 60) -> DataFrame:
 def climate_clusters(meteo: DataFrame, pollution: DataFrame, k: int = 4) -> DataFrame:
     """Cluster sites by their monthly mean temperature, humidity, wind and fine dust.
 
-    Each site gets one feature vector: its monthly means (months present in the
-    data), missing months filled with the site's overall mean, standardised;
+    Each site gets one feature vector: its means by month of the year, over all
+    years (months present in the data), missing months filled with the site's overall mean, standardised;
     k-means assigns a climate type.
     """
-    w = meteo.where(F.col("dt").isNotNull()).groupBy(*SITE, utc_month(F.col("dt")).alias("month")).agg(
+    w = meteo.where(F.col("dt").isNotNull()).groupBy(*SITE, F.month(utc_month(F.col("dt"))).alias("month_of_year")).agg(
         F.avg(_dbl("temp")).alias("temp"), F.avg(_dbl("humidity")).alias("humidity"),
         F.avg(_dbl("speed")).alias("speed"), F.count(F.lit(1)).alias("n_obs"))
-    p = pollution.where(F.col("dt").isNotNull()).groupBy(*SITE, utc_month(F.col("dt")).alias("month")).agg(
+    p = pollution.where(F.col("dt").isNotNull()).groupBy(*SITE, F.month(utc_month(F.col("dt"))).alias("month_of_year")).agg(
         F.avg(_dbl("pm2_5")).alias("pm2_5"))
-    monthly = w.join(p, [*SITE, "month"], "left").withColumn("month_of_year", F.month("month"))
+    monthly = w.join(p, [*SITE, "month_of_year"], "left")
     # the months of the year present: at most twelve values
     months = [r[0] for r in monthly.select("month_of_year").distinct().orderBy("month_of_year").collect()]
     wide = monthly.groupBy(*SITE).pivot("month_of_year", months).agg(
@@ -141,27 +141,29 @@ ANOMALY_VARIABLES = ["temp", "humidity", "speed", "pm2_5", "pm10", "no2", "o3"]
 
 
 def weather_anomaly_scores(history: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Robust anomaly score per joined observation.
-
-    For each site and variable, median and median absolute deviation come from
-    bounded-memory quantile sketches; a value's robust z is |x - median| /
-    (1.4826 * MAD).  The score is the largest robust z of the row, and
-    top_variable names the variable that gives it.
+    """Robust anomaly score per joined observation; every observation gets a row.
+
+    For each site and variable, median and median absolute deviation (MAD) come
+    from bounded-memory quantile sketches; a value's robust z is |x - median| /
+    (1.4826 * MAD).  Where more than half of a site's values are the same, the
+    MAD is 0 and the mean absolute deviation takes its place (times 1.2533), so
+    a spike at a stuck station stands out.  The score is the largest robust z
+    of the row, 0 if it has no value, and top_variable names the variable that
+    gives it.
     """
-    long = history.select(
-        "id", "run_id", *SITE, "dt_meteo",
-        F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), _dbl(v).alias("value"))
-                            for v in ANOMALY_VARIABLES])).alias("_v"),
-    ).select("id", "run_id", *SITE, "dt_meteo", "_v.variable", "_v.value").where(F.col("value").isNotNull())
-    keys = [*SITE, "variable"]
-    med = long.groupBy(*keys).agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    dev = long.join(med, keys).withColumn("dev", F.abs(F.col("value") - F.col("median")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"))
-    z = dev.join(mad, keys).withColumn(
-        "z", F.when(F.col("mad") > 0, F.col("dev") / (F.lit(1.4826) * F.col("mad"))).otherwise(
-            F.when(F.col("dev") > 0, F.lit(None).cast("double")).otherwise(F.lit(0.0))))
-    best = z.where(F.col("z").isNotNull()).groupBy("id", "run_id", *SITE, "dt_meteo").agg(
-        F.max_by(F.struct("z", "variable", "value"), "z").alias("_b"), F.count(F.lit(1)).alias("n_variables"))
-    return best.select("run_id", *SITE, "dt_meteo", F.col("_b.z").alias("score"),
-                       F.col("_b.variable").alias("top_variable"), F.col("_b.value").alias("top_value"),
-                       "n_variables")
+    medians = history.groupBy(*SITE).agg(*[F.percentile_approx(_dbl(v), 0.5, accuracy).alias(f"_m_{v}") for v in ANOMALY_VARIABLES])
+    off = lambda v: F.abs(_dbl(v) - F.col(f"_m_{v}"))
+    centred = history.join(medians, SITE)
+    spreads = centred.groupBy(*SITE).agg(*[x for v in ANOMALY_VARIABLES for x in (
+        F.percentile_approx(off(v), 0.5, accuracy).alias(f"_d_{v}"), F.avg(off(v)).alias(f"_a_{v}"))])
+
+    def z(v: str):
+        mad, mean = F.col(f"_d_{v}") * 1.4826, F.col(f"_a_{v}") * 1.2533
+        return F.when(off(v) == 0, 0.0).when(mad > 0, off(v) / mad).when(mean > 0, off(v) / mean)
+
+    known = F.filter(F.array(*[F.struct(z(v).alias("z"), F.lit(v).alias("variable"), _dbl(v).alias("value")) for v in ANOMALY_VARIABLES]),
+                     lambda x: x["z"].isNotNull())
+    best = centred.join(spreads, SITE).select("run_id", *SITE, "dt_meteo", known.alias("_z"))
+    top = F.array_max("_z")
+    return best.select("run_id", *SITE, "dt_meteo", F.coalesce(top["z"], F.lit(0.0)).alias("score"), top["variable"].alias("top_variable"),
+                       top["value"].alias("top_value"), F.size("_z").cast("bigint").alias("n_variables"))

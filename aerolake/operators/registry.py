@@ -12,6 +12,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from aerolake.functions.columns import EARTH_RADIUS_KM, coord_key, haversine_km
+from aerolake.operators.components import connected_components
 from aerolake.shipping import ship_aerolake
 
 KEY = ["lat_key", "lon_key"]
@@ -97,51 +98,39 @@ def normalize_location_names(locations: DataFrame) -> DataFrame:
     return cleaned.select("location_id", "name", "name_clean", name_match_key(F.col("name_clean")).alias("match_key"))
 
 
-def colocated_site_groups(locations: DataFrame, max_km: float = 2.0, checkpoint: bool = True) -> DataFrame:
+def colocated_site_groups(locations: DataFrame, max_km: float = 2.0) -> DataFrame:
     """Connected components of sites within max_km of each other (great circle).
 
-    Sites are placed in cubic cells of 3-D unit-sphere space whose side is the
-    chord length of max_km; any two linked sites lie in the same or adjacent
-    cells, so candidate pairs come only from 27 neighbouring cells.  Components
-    are found by iterated smallest-label propagation over the links, with
-    lineage cut each round.
+    Sites at the same coordinates are linked through the smallest of them, and
+    only different coordinates are compared.  They are placed in cubic cells of
+    3-D unit-sphere space whose side is the chord length of max_km; any two
+    linked ones lie in the same or adjacent cells, so candidate pairs come only
+    from 27 neighbouring cells.
     """
     chord = 2 * math.sin(max_km / (2 * EARTH_RADIUS_KM))
     sites = locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("location_id", "lat", "lon")
+    places = sites.groupBy("lat", "lon").agg(F.min("location_id").alias("place"))
     phi, lam = F.radians("lat"), F.radians("lon")
     xyz = [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
-    cells = sites.select("location_id", "lat", "lon", *[F.floor(c / chord).cast("bigint").alias(n)
-                                                        for c, n in zip(xyz, ["cx", "cy", "cz"])])
+    cells = places.select("place", "lat", "lon", *[F.floor(c / chord).cast("bigint").alias(n)
+                                                   for c, n in zip(xyz, ["cx", "cy", "cz"])])
     offsets = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
     shifted = cells.select(
-        F.col("location_id").alias("dst"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
+        F.col("place").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
         F.explode(F.array(*[F.struct((F.col("cx") + a).alias("cx"), (F.col("cy") + b).alias("cy"),
                                      (F.col("cz") + c).alias("cz")) for a, b, c in offsets])).alias("_c"),
-    ).select("dst", "lat2", "lon2", "_c.cx", "_c.cy", "_c.cz")
-    edges = (
+    ).select("other", "lat2", "lon2", "_c.cx", "_c.cy", "_c.cz")
+    near = (
         cells.join(shifted, ["cx", "cy", "cz"])
-        .where((F.col("location_id") < F.col("dst"))
+        .where((F.col("place") < F.col("other"))
                & (haversine_km(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")) <= F.lit(max_km)))
-        .select(F.col("location_id").alias("src"), "dst")
+        .select(F.col("place").alias("a"), F.col("other").alias("b"))
     )
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    if checkpoint:
-        edges = edges.checkpoint()
-    labels = sites.select(F.col("location_id").alias("node"), F.col("location_id").alias("label"))
-    while True:
-        proposals = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.min("label").alias("cand"))
-        updated = labels.join(proposals, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint() if checkpoint else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("location_id"), F.col("label").alias("group_id"),
-                                              "group_size")
+    groups = connected_components(near)
+    labels = sites.join(places, ["lat", "lon"]).join(groups.withColumnRenamed("node", "place"), "place", "left")
+    labels = labels.select("location_id", F.coalesce("component", "place").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("location_id", "group_id", "group_size")
 
 
 # DuckDB SQL stating what poll_targets_sql returns, over views named after the input tables.

@@ -9,6 +9,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,35 +49,38 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_lake_root(spark))
 
 
-def _history_view(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.HISTORY_COLUMNS)
+# -- ingest, join and history ------------------------------------------------------
 
+def _ingested(spark: SparkSession, data_dir: str, *feeds: str) -> Lake:
+    """A new lake into which the given feeds, and no others, have been ingested."""
+    lake = new_lake(spark)
+    rounds.ingest_feeds(lake, {feed: raw(spark, data_dir, feed) for feed in feeds})
+    return lake
 
-# -- ingest, join and history ------------------------------------------------------
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land raw answers, write rejects, replace the meteo staging table; return staging."""
-    lake = new_lake(spark)
-    rounds.ingest_round(lake, raw(spark, data_dir, "weather"), raw(spark, data_dir, "pollution"))
-    return lake.read("meteo", schemas.METEO_DDL)
+    """Land raw weather answers, write rejects, replace the meteo staging table; return staging."""
+    return _ingested(spark, data_dir, "weather").read("meteo", schemas.METEO_DDL)
 
 
 def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.rejects(parsed(spark, data_dir, "weather"))
+    """The reject table that a weather ingest writes."""
+    return _ingested(spark, data_dir, "weather").read("weather_rejects", schemas.REJECT_DDL)
 
 
 def ingest_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = new_lake(spark)
-    rounds.ingest_round(lake, raw(spark, data_dir, "weather"), raw(spark, data_dir, "pollution"))
-    return lake.read("pollution", schemas.POLLUTION_DDL)
+    """Land raw air-pollution answers, write rejects, replace the pollution staging table; return staging."""
+    return _ingested(spark, data_dir, "pollution").read("pollution", schemas.POLLUTION_DDL)
 
 
 def pollution_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.rejects(parsed(spark, data_dir, "pollution"))
+    """The reject table that an air-pollution ingest writes."""
+    return _ingested(spark, data_dir, "pollution").read("pollution_rejects", schemas.REJECT_DDL)
 
 
 def combine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history_view(joined_history(spark, data_dir))
+    """Join both staging tables, append the result to a new history table, and return the rows added."""
+    return rounds.append_round(_ingested(spark, data_dir, "weather", "pollution"))
 
 
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
@@ -108,8 +113,7 @@ def backfill_runs(spark: SparkSession, data_dir: str, from_ts: str = "2024-12-01
                   to_ts: str = "2024-12-08 00:00:00") -> DataFrame:
     """Recompute the history of runs scheduled in [from_ts, to_ts) (UTC)."""
     lake = _lake_with_history(spark, data_dir)
-    frm = F.to_utc_timestamp(F.lit(from_ts).cast("timestamp_ntz"), "UTC")
-    to = F.to_utc_timestamp(F.lit(to_ts).cast("timestamp_ntz"), "UTC")
+    frm, to = (F.lit(datetime.fromisoformat(t).replace(tzinfo=timezone.utc)) for t in (from_ts, to_ts))
     return rounds.backfill(lake, read_table(spark, data_dir, "poll_runs"), raw(spark, data_dir, "weather"),
                            raw(spark, data_dir, "pollution"), frm, to)
 

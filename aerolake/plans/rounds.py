@@ -17,6 +17,7 @@ reaches exactly the history of one clean round.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,33 +25,40 @@ from pyspark.sql import functions as F
 from aerolake import schemas
 from aerolake.operators import combine, ingest
 from aerolake.plans.lake import Lake, run_bucket
-from aerolake.sources.tables import both_feeds, check_schema
+from aerolake.sources.tables import check_schema
 
 
-def ingest_round(lake: Lake, weather_raw: DataFrame, pollution_raw: DataFrame) -> None:
-    """Steps 1 and 2: land, ingest both feeds, publish staging and rejects together."""
-    weather_raw = check_schema(weather_raw, schemas.RAW_DDL)
-    pollution_raw = check_schema(pollution_raw, schemas.RAW_DDL)
+_STAGED = {
+    "weather": ("meteo", ingest.weather_rows, schemas.METEO_COLUMNS),
+    "pollution": ("pollution", ingest.pollution_rows, schemas.POLLUTION_COLUMNS),
+}
+
+
+def ingest_feeds(lake: Lake, feeds: dict[str, DataFrame]) -> None:
+    """Steps 1 and 2 for the given feeds: land, ingest, then publish staging and rejects together.
+
+    Tables of a feed that is not given stay as they are.
+    """
+    feeds = {feed: check_schema(rows, schemas.RAW_DDL) for feed, rows in feeds.items()}
     lake.ensure_namespace()
-    lake.land(both_feeds(weather_raw, pollution_raw))
+    landed = [rows.select(F.lit(feed).alias("feed"), *schemas.RAW_COLUMNS) for feed, rows in feeds.items()]
+    lake.land(reduce(DataFrame.unionByName, landed))
 
-    token = uuid.uuid4().hex[:12]
-    # Parsing is the costly step: parse each feed once and derive staging and
-    # rejects from the written copy (which also cuts lineage for retries).
-    w_parsed = lake.stage(token, "weather_parsed", ingest.parse_answers(weather_raw, "weather"))
-    p_parsed = lake.stage(token, "pollution_parsed", ingest.parse_answers(pollution_raw, "pollution"))
-    meteo = lake.stage(token, "meteo", ingest.table_view(
-        ingest.keep_latest(ingest.weather_rows(w_parsed), schemas.METEO_COLUMNS), schemas.METEO_COLUMNS))
-    w_rej = lake.stage(token, "weather_rejects", ingest.rejects(w_parsed))
-    pollution = lake.stage(token, "pollution", ingest.table_view(
-        ingest.keep_latest(ingest.pollution_rows(p_parsed), schemas.POLLUTION_COLUMNS), schemas.POLLUTION_COLUMNS))
-    p_rej = lake.stage(token, "pollution_rejects", ingest.rejects(p_parsed))
-
-    # Both ingests succeeded: publish.
-    lake.publish("weather_rejects", w_rej)
-    lake.publish("pollution_rejects", p_rej)
-    lake.publish("meteo", meteo)
-    lake.publish("pollution", pollution)
+    token, ready = uuid.uuid4().hex[:12], {}
+    for feed, rows in feeds.items():
+        # Parsing is the costly step: parse each feed once and derive staging and
+        # rejects from the written copy (which also cuts lineage for retries).
+        table, typed, columns = _STAGED[feed]
+        parsed = lake.stage(token, f"{feed}_parsed", ingest.parse_answers(rows, feed))
+        ready[table] = lake.stage(token, table, ingest.table_view(ingest.keep_latest(typed(parsed), columns), columns))
+        ready[f"{feed}_rejects"] = lake.stage(token, f"{feed}_rejects", ingest.rejects(parsed))
+    for table, rows in ready.items():  # all ingests succeeded
+        lake.publish(table, rows)
+
+
+def ingest_round(lake: Lake, weather_raw: DataFrame, pollution_raw: DataFrame) -> None:
+    """Steps 1 and 2 for both feeds: either both are published or neither."""
+    ingest_feeds(lake, {"weather": weather_raw, "pollution": pollution_raw})
 
 
 def append_round(lake: Lake) -> DataFrame:

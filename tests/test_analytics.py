@@ -174,7 +174,7 @@ def test_colocated_groups_match_brute_force(spark):
     rows = [(1, 48.0, 2.0), (2, 48.0135, 2.0), (3, 48.027, 2.0), (4, 10.0, 10.0), (5, 10.0, 10.01),
             (6, -33.0, 151.0), (7, None, None), (9, 48.0405, 2.0)]
     locs = spark.createDataFrame(rows, "location_id long, lat double, lon double")
-    got = {r.location_id: (r.group_id, r.group_size) for r in registry.colocated_site_groups(locs, checkpoint=False).collect()}
+    got = {r.location_id: (r.group_id, r.group_size) for r in registry.colocated_site_groups(locs).collect()}
     pts = {i: (a, b) for i, a, b in rows if a is not None}
     parent = {i: i for i in pts}
 
