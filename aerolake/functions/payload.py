@@ -1,8 +1,6 @@
 """Flattening of JSON answer bodies into flat records, with built-in expressions.
 
-A body is parsed once into an ordered ``map<string,variant>`` (document order
-of the top-level members).  Flattening then runs as higher-order functions on
-that map, inside the JVM:
+Flattening lifts members out of their containers:
 
 * shallow: a member holding an object gives the object's members; a member
   holding an array of exactly one object gives that object's members; any
@@ -10,8 +8,14 @@ that map, inside the JVM:
 * deep: as shallow, and members of the single array element that are objects
   give their own members instead.
 
-Entries keep document order, so a later key overwrites an earlier one.  A body
-that is not a JSON object parses to NULL.
+Members keep document order, so a later key overwrites an earlier one.  A body
+that is not a JSON object gives NULL.
+
+Spark reads each level as ``map<string,string>``, which keeps order and repeated
+keys but neither says whether a value was text nor keeps a number as written.
+So the body is marked first: text ``"a"`` becomes ``"a="`` and a number ``1.50``
+becomes ``"=1.50"``.  A value that ends in ``=`` is then text, and any other that
+starts with ``=`` is a number.  Keys are marked like text.
 """
 
 from __future__ import annotations
@@ -19,169 +23,109 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VARIANT_MAP = "map<string,variant>"
-STRING_MAP = "map<string,string>"
-
-
-def parse_object(body: Column) -> Column:
-    """Top-level members in document order, or NULL when body is not a JSON object."""
-    return F.from_json(body, VARIANT_MAP)
+#: A string, or a number that is neither part of a longer token nor a key.
+TOKEN = (
+    r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+    r"|(?<![\w.+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?![\w.+-]|\s*:)"
+)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _object(v: Column) -> Column:
-    """The members of a variant holding a JSON object; NULL for any other value."""
-    return F.try_variant_get(v, "$", VARIANT_MAP)
+def members(text: Column) -> Column:
+    """(key, value) of a marked object's members in document order; NULL for anything else."""
+    return F.map_entries(F.from_json(text, "map<string,string>", STRICT))
 
 
-def _single_object(v: Column) -> Column:
-    """Members of the only element of a one-object array; NULL otherwise."""
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    return F.when(F.coalesce(F.size(arr), F.lit(-1)) == 1, _object(F.get(arr, 0)))
+def parse_object(body: Column) -> Column:
+    """Marked top-level members of a body, or NULL when it is not a JSON object."""
+    return members(F.regexp_replace(body, TOKEN, '"$1=$2"'))
 
 
-def flat_entries(members: Column, deep: bool) -> Column:
-    """Flattened (key, value) entries, in document order, from parse_object's map."""
+def kind(value: Column) -> Column:
+    """JSON type of a marked value: object, array, string, number, boolean or null."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.endswith("="), "string")
+        .when(value.startswith("="), "number")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .otherwise("boolean")
+    )
 
-    def lift_element_member(m: Column) -> Column:
-        inner = _object(m["value"])
-        return F.when(inner.isNotNull(), F.map_entries(inner)).otherwise(F.array(m))
 
-    def lift(e: Column) -> Column:
-        obj = _object(e["value"])
-        one = _single_object(e["value"])
-        one_entries = F.map_entries(one)
-        if deep:
-            one_entries = F.flatten(F.transform(one_entries, lift_element_member))
-        return (
-            F.when(obj.isNotNull(), F.map_entries(obj))
-            .when(one.isNotNull(), one_entries)
-            .otherwise(F.array(e))
-        )
+def _is_object(value: Column) -> Column:
+    return value.startswith("{") & ~value.endswith("=")
 
-    return F.flatten(F.transform(F.map_entries(members), lift))
 
+def _lift(member: Column) -> Column:
+    """The members of a member's object, or the member itself."""
+    return F.when(_is_object(member["value"]), members(member["value"])).otherwise(F.array(member))
 
-def reversed_keys(entries: Column) -> Column:
-    """Keys of the entries, last first; computed once per row for value lookups."""
-    return F.reverse(F.transform(entries, lambda x: x["key"]))
 
+def flat_entries(top: Column, deep: bool) -> Column:
+    """Flattened (key, value) entries in document order, from parse_object's members."""
 
-def last_value(entries: Column, rkeys: Column, name: str) -> Column:
-    """Variant value of the last entry named `name`, NULL when absent.
+    def lift(member: Column) -> Column:
+        value = member["value"]
+        only = F.from_json(value, "array<string>", STRICT)
+        inner = members(F.get(only, 0))
+        if deep:
+            inner = F.flatten(F.transform(inner, _lift))
+        is_array = value.startswith("[") & ~value.endswith("=")
+        return F.when(is_array & (F.size(only) == 1) & _is_object(F.get(only, 0)), inner).otherwise(_lift(member))
 
-    `rkeys` is reversed_keys(entries); array_position on it is a compiled
-    lookup, so each field costs one scan of a string array.
-    """
-    pos = F.array_position(rkeys, F.lit(name))
-    return F.when(pos > 0, F.element_at(entries, (F.size(entries) - pos + 1).cast("int"))["value"])
+    return F.flatten(F.transform(top, lift))
 
 
-def json_kind(type_name: Column) -> Column:
-    """JSON kind from schema_of_variant's text: object, array, string, whole, fraction, boolean, null."""
-    s = type_name
+def json_text(value: Column) -> Column:
+    """A marked value as text: strings without quotes, all else as its JSON text."""
+    nested = F.replace(F.regexp_replace(value, '"=([-+.0-9eE]+)"', "$1"), F.lit('="'), F.lit('"'))
     return (
-        F.when(s.isNull(), F.lit(None))
-        .when(s == "VOID", F.lit("null"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "BIGINT", F.lit("whole"))
-        .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-        .otherwise(F.lit("other"))
+        F.when(value.endswith("="), F.substring(value, F.lit(1), F.length(value) - 1))
+        .when(value.startswith("="), F.substring(value, F.lit(2), F.length(value)))
+        .otherwise(nested)
     )
 
 
-def variant_type(v: Column) -> Column:
-    """schema_of_variant text of a value, NULL for a missing one."""
-    return F.when(v.isNotNull(), F.schema_of_variant(v))
+def plain_key(key: Column) -> Column:
+    """A key without its mark."""
+    return F.substring(key, F.lit(1), F.length(key) - 1)
 
 
-def type_accepted(type_name: Column, accepts: str) -> Column:
-    """True when a value whose variant type is `type_name` can bind to the field.
+def flat_map(entries: Column) -> Column:
+    """map<string,string> of flattened entries; the last entry of each key wins.
 
-    A missing field (NULL) and JSON null (VOID) are always accepted.  Whole
-    numbers are integer literals; numbers are integer or fractional literals;
-    text accepts strings and numbers.
+    `entries` must be a plain column, not an expression: it is read once per element.
     """
-    s = type_name
-    whole = s == "BIGINT"
-    number = whole | s.isin("DOUBLE", "FLOAT") | s.startswith("DECIMAL")
-    if accepts == "whole":
-        ok = whole
-    elif accepts == "number":
-        ok = number
-    elif accepts == "text":
-        ok = number | (s == "STRING")
-    else:
-        raise ValueError(accepts)
-    return F.coalesce(s.isNull() | (s == "VOID") | ok, F.lit(False))
-
-
-def bind_value(v: Column, accepts: str, spark_type: str) -> Column:
-    """Typed value of a variant for a declared field."""
-    if accepts == "text":
-        return F.try_variant_get(v, "$", "string")
-    return F.try_variant_get(v, "$", spark_type)
+    last = F.filter(
+        entries,
+        lambda x, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda y: y["key"] == x["key"]),
+    )
+    return F.map_from_entries(F.transform(last, lambda x: F.struct(plain_key(x["key"]), json_text(x["value"]))))
 
 
-def rendered_entries(body: Column, deep: bool) -> Column:
-    """Flattened entries (key, raw text, variant) of a body, for inspection.
+def last_value(keys: Column, values: Column, name: str) -> Column:
+    """The marked value of the first entry named `name`, NULL when absent.
 
-    Strings lose their quotes, numbers and booleans keep their JSON text, JSON
-    null becomes a NULL value, and objects and arrays become compact JSON text in
-    their original key order.  NULL when the body is not a JSON object.
+    `keys` and `values` hold the flattened entries last first, as plain columns.
     """
-    raw_top = F.from_json(body, STRING_MAP)
-    var_top = F.from_json(body, VARIANT_MAP)
-    top = F.arrays_zip(
-        F.map_keys(raw_top).alias("key"),
-        F.map_values(raw_top).alias("raw"),
-        F.map_values(var_top).alias("var"),
-    )
-
-    def entries_of_object(raw: Column, var: Column) -> Column:
-        # Members of an object with raw text (document order) and variant values.
-        rm = F.from_json(raw, STRING_MAP)
-        vm = _object(var)
-        return F.transform(
-            F.map_entries(rm),
-            lambda m: F.struct(m["key"].alias("key"), m["value"].alias("raw"),
-                               F.element_at(vm, m["key"]).alias("var")),
-        )
-
-    def single_element_raw(raw: Column) -> Column:
-        return F.get(F.from_json(raw, "array<string>"), 0)
-
-    def lift_element_member(m: Column) -> Column:
-        inner = _object(m["var"])
-        return F.when(inner.isNotNull(), entries_of_object(m["raw"], m["var"])).otherwise(F.array(m))
-
-    def lift(e: Column) -> Column:
-        obj = _object(e["var"])
-        one = _single_object(e["var"])
-        arr = F.try_variant_get(e["var"], "$", "array<variant>")
-        one_entries = entries_of_object(single_element_raw(e["raw"]), F.get(arr, 0))
-        if deep:
-            one_entries = F.flatten(F.transform(one_entries, lift_element_member))
-        return (
-            F.when(obj.isNotNull(), entries_of_object(e["raw"], e["var"]))
-            .when(one.isNotNull(), one_entries)
-            .otherwise(F.array(F.struct(e["key"].alias("key"), e["raw"].alias("raw"), e["var"].alias("var"))))
-        )
+    return F.get(values, (F.array_position(keys, F.lit(f"{name}=")) - 1).cast("int"))
 
-    return F.when(raw_top.isNotNull(), F.flatten(F.transform(top, lift)))
 
+def bind(value: Column, accepts: str, spark_type: str) -> tuple[Column, Column]:
+    """A marked value in the type of its field, and whether the field accepts it.
 
-def entries_to_map(entries: Column) -> Column:
-    """map<string,string> of rendered entries; the last entry of each key wins.
-
-    `entries` must be a plain column (not an expression), since it is read
-    once per element.
+    A missing value and JSON null are always accepted.  Whole numbers are
+    integer literals in the range of `spark_type`; numbers are whole or
+    fractional; text accepts strings and numbers, which keep their JSON text.
     """
-    last_of_each = F.filter(
-        entries,
-        lambda x, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-                               lambda y: y["key"] == x["key"]),
-    )
-    return F.map_from_entries(F.transform(last_of_each, lambda x: F.struct(x["key"], x["raw"])))
+    is_text, is_number = value.endswith("="), value.startswith("=") & ~value.endswith("=")
+    if accepts == "text":
+        return F.when(is_text | is_number, json_text(value)), value.isNull() | is_text | is_number
+    bound = F.when(is_number, F.substring(value, F.lit(2), F.length(value)).try_cast(spark_type))
+    if accepts == "number":
+        return bound, value.isNull() | is_number
+    if accepts == "whole":
+        whole = is_number & value.rlike("^=-?[0-9]+$") & bound.isNotNull()
+        return bound, value.isNull() | whole
+    raise ValueError(accepts)

@@ -16,7 +16,10 @@ aggregation.  Rejects are few and are de-duplicated on their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake import schemas
@@ -27,15 +30,7 @@ from aerolake.functions.columns import (
     keyed_uuid,
     two_decimal_number,
 )
-from aerolake.functions.payload import (
-    bind_value,
-    flat_entries,
-    type_accepted,
-    variant_type,
-    last_value,
-    parse_object,
-    reversed_keys,
-)
+from aerolake.functions.payload import bind, flat_entries, last_value, parse_object
 
 FEEDS = ("weather", "pollution")
 
@@ -62,34 +57,22 @@ def parse_answers(raw: DataFrame, feed: str) -> DataFrame:
     ``reason`` is NULL for an accepted answer.  No rows are added or removed.
     """
     fields = _fields(feed)
-    deep = feed == "pollution"
-    flat = raw.select(*schemas.RAW_COLUMNS, flat_entries(parse_object(F.col("body")), deep).alias("_flat"))
-    flat = flat.select(*schemas.RAW_COLUMNS, "_flat", reversed_keys(F.col("_flat")).alias("_rkeys"))
+    flat = raw.select(*schemas.RAW_COLUMNS, F.reverse(flat_entries(parse_object(F.col("body")), deep=feed == "pollution")).alias("_flat"))
+    flat = flat.select(*schemas.RAW_COLUMNS, F.col("_flat.key").alias("_keys"), F.col("_flat.value").alias("_values"))
     values = flat.select(
         *schemas.RAW_COLUMNS,
-        F.col("_flat").isNotNull().alias("_is_object"),
-        *[last_value(F.col("_flat"), F.col("_rkeys"), name).alias(f"_v_{name}") for name in fields],
+        F.col("_keys").isNotNull().alias("_is_object"),
+        *[last_value(F.col("_keys"), F.col("_values"), name).alias(f"_v_{name}") for name in fields],
     )
+    bound = {name: bind(F.col(f"_v_{name}"), accepts, _bound_type(feed, name, accepts)) for name, accepts in fields.items()}
     types = values.select(
         *schemas.RAW_COLUMNS,
-        "_is_object",
-        *[variant_type(F.col(f"_v_{name}")).alias(f"_t_{name}") for name in fields],
-        *[bind_value(F.col(f"_v_{name}"), acc, _bound_type(feed, name, acc)).alias(f"f_{name}")
-          for name, acc in fields.items()],
+        (F.col("_is_object") & reduce(and_, [fits for _, fits in bound.values()])).alias("_usable"),
+        *[value.alias(f"f_{name}") for name, (value, _) in bound.items()],
     )
-    checks = []
-    for name, acc in fields.items():
-        ok = type_accepted(F.col(f"_t_{name}"), acc)
-        if acc == "whole":
-            # a whole number outside the stored integer range cannot be bound
-            ok = ok & ~(F.coalesce(F.col(f"_t_{name}") == "BIGINT", F.lit(False)) & F.col(f"f_{name}").isNull())
-        checks.append(ok)
-    all_ok = checks[0]
-    for c in checks[1:]:
-        all_ok = all_ok & c
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("fetch_failed"))
-        .when(~F.col("_is_object") | ~all_ok, F.lit("malformed"))
+        .when(~F.col("_usable"), F.lit("malformed"))
         .when(F.col("f_lat").isNull() | F.col("f_lon").isNull(), F.lit("no_coordinates"))
     )
     parsed = types.select(
@@ -99,10 +82,10 @@ def parse_answers(raw: DataFrame, feed: str) -> DataFrame:
         coord_key(F.col("f_lat")).alias("lat_key"),
         coord_key(F.col("f_lon")).alias("lon_key"),
     )
-    return _pushdown_barrier(parsed)
+    return pushdown_barrier(parsed)
 
 
-def _pushdown_barrier(df: DataFrame) -> DataFrame:
+def pushdown_barrier(df: DataFrame) -> DataFrame:
     """Emit the same rows through a one-element generator.
 
     A filter on ``reason`` above a plain projection would be pushed down and
@@ -216,7 +199,3 @@ def stage_pollution(raw: DataFrame) -> DataFrame:
 def table_view(staged: DataFrame, columns: list[str]) -> DataFrame:
     """Only the stored columns, in table order."""
     return staged.select(*columns)
-
-
-def keys_of(lat: Column, lon: Column) -> list[Column]:
-    return [coord_key(lat).alias("lat_key"), coord_key(lon).alias("lon_key")]

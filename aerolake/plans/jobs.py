@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake import schemas
-from aerolake.functions.payload import entries_to_map, rendered_entries
+from aerolake.functions.payload import flat_entries, flat_map, parse_object
 from aerolake.functions.columns import two_decimal_number, two_decimal_text
 from aerolake.operators import air_quality, approx, combine, ingest, joined, quality, registry, weather_stats
 from aerolake.plans import rounds
@@ -143,10 +143,10 @@ def preview_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _flat_job(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     r = raw(spark, data_dir, feed).distinct()
     ent = r.select("run_id", "attempt", "location_id", "fetched_at",
-                   rendered_entries(F.col("body"), deep=feed == "pollution").alias("_e"))
+                   flat_entries(parse_object(F.col("body")), deep=feed == "pollution").alias("_e"))
     ent = ent.where(F.col("_e").isNotNull())
-    ent = ingest._pushdown_barrier(ent)
-    return ent.select("run_id", "attempt", "location_id", "fetched_at", entries_to_map(F.col("_e")).alias("flat"))
+    ent = ingest.pushdown_barrier(ent)
+    return ent.select("run_id", "attempt", "location_id", "fetched_at", flat_map(F.col("_e")).alias("flat"))
 
 
 def flatten_shallow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import coord_key, keyed_uuid, two_decimal_number, two_decimal_text
-from aerolake.functions.payload import entries_to_map, rendered_entries
+from aerolake.functions.payload import flat_entries, flat_map, parse_object
 from aerolake.operators import ingest
 
 
@@ -35,8 +35,8 @@ def test_coordinate_key_survives_float_and_text(spark):
 
 def _flat(spark, body, deep):
     df = spark.createDataFrame([(body,)], "body string")
-    e = df.select(rendered_entries(F.col("body"), deep).alias("e"))
-    return e.select(entries_to_map(F.col("e")).alias("m")).first().m
+    e = df.select(flat_entries(parse_object(F.col("body")), deep).alias("e"))
+    return e.select(flat_map(F.col("e")).alias("m")).first().m
 
 
 def test_flatten_rules(spark):
@@ -51,6 +51,18 @@ def test_flatten_rules(spark):
     assert _flat(spark, "[1]", False) is None
 
 
+def test_flatten_keeps_order_repeats_and_number_text(spark):
+    assert _flat(spark, '{"list":[{"main":{"aqi":2,"co":5.0},"components":{"co":7.0}}]}', True) == {"aqi": "2", "co": "7.0"}
+    assert _flat(spark, '{"main":{"co":7.0,"co":8.50}}', False) == {"co": "8.50"}
+    assert _flat(spark, '{"a":1.50,"b":1E2,"c":-0.0,"d":[1.0,"x=","=5",{"e":2.50}],"f":true}', False) == {
+        "a": "1.50", "b": "1E2", "c": "-0.0", "d": '[1.0,"x=","=5",{"e":2.50}]', "f": "true"}
+    # text that looks like something else stays text
+    assert _flat(spark, r'{"a":"{\"x\":1}","b":"=5","c":"","d":"say \"5\", 6","e":"[{}]"}', False) == {
+        "a": '{"x":1}', "b": "=5", "c": "", "d": 'say "5", 6', "e": "[{}]"}
+    for broken in ('{"a":1.2.3}', '{"a":01}', "{'a':1}", '{"a":NaN}', '{1:2}', '{"a":1', '{"a":"x'):
+        assert _flat(spark, broken, False) is None
+
+
 def _raw(spark, rows):
     return spark.createDataFrame(
         [(r.get("run_id", 1), 1, 7, 48.8566, 2.3522, r.get("fetched_at", "2024-12-05 12:00:00"),
@@ -91,6 +103,16 @@ def test_weather_reasons_and_values(spark):
     assert staged[8].speed == 0.0
 
 
+def test_ingest_binds_later_members_and_keeps_number_text(spark):
+    body = WEATHER.replace('"pressure":1013', '"pressure":1013.0').replace('"deg":210', '"deg":1E2,"deg":210.50')
+    r = ingest.stage_weather(_raw(spark, [{"body": body}])).first()
+    assert (r.pressure, r.deg) == ("1013.0", "210.50")
+    body = ('{"coord":{"lon":2.3522,"lat":48.8566},"list":[{"zone":{"dt":5,"co":5.0},'
+            '"components":{"co":6.0,"co":7.0},"dt":1733400000}]}')
+    r = ingest.stage_pollution(_raw(spark, [{"body": body}])).first()
+    assert (r.co, r.dt.timestamp()) == (7.0, 1733400000)
+
+
 def test_two_conditions_keep_row_with_null_condition(spark):
     body = WEATHER.replace('"icon":"10d"}]', '"icon":"10d"},{"id":801,"main":"Clouds","description":"x","icon":"02d"}]')
     r = ingest.stage_weather(_raw(spark, [{"body": body}])).first()
