@@ -19,7 +19,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake import schemas
@@ -59,30 +59,32 @@ def parse_answers(raw: DataFrame, feed: str) -> DataFrame:
     fields = _fields(feed)
     flat = raw.select(*schemas.RAW_COLUMNS, F.reverse(flat_entries(parse_object(F.col("body")), deep=feed == "pollution")).alias("_flat"))
     flat = flat.select(*schemas.RAW_COLUMNS, F.col("_flat.key").alias("_keys"), F.col("_flat.value").alias("_values"))
-    values = flat.select(
-        *schemas.RAW_COLUMNS,
-        F.col("_keys").isNotNull().alias("_is_object"),
-        *[last_value(F.col("_keys"), F.col("_values"), name).alias(f"_v_{name}") for name in fields],
-    )
-    bound = {name: bind(F.col(f"_v_{name}"), accepts, _bound_type(feed, name, accepts)) for name, accepts in fields.items()}
-    types = values.select(
-        *schemas.RAW_COLUMNS,
-        (F.col("_is_object") & reduce(and_, [fits for _, fits in bound.values()])).alias("_usable"),
-        *[value.alias(f"f_{name}") for name, (value, _) in bound.items()],
-    )
+
+    # Array functions bind the fields: written out as columns, they make generated
+    # code too long for the JVM to compile.  Filters also stay above inline, so
+    # the body is parsed once.
+    def pick(row: Column) -> Column:
+        return F.struct(*[last_value(row["_keys"], row["_values"], name).alias(name) for name in fields])
+
+    def bind_all(row: Column) -> Column:
+        bound = {name: bind(row[name], accepts, _bound_type(feed, name, accepts)) for name, accepts in fields.items()}
+        fits = reduce(and_, [fit for _, fit in bound.values()])
+        return F.struct(*[value.alias(f"f_{name}") for name, (value, _) in bound.items()], fits.alias("_fits"))
+
+    one = F.transform(F.transform(F.array(F.struct("_keys", "_values")), pick), bind_all)
+    types = flat.select(*schemas.RAW_COLUMNS, F.col("_keys").isNotNull().alias("_is_object"), F.inline(one))
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("fetch_failed"))
-        .when(~F.col("_usable"), F.lit("malformed"))
+        .when(~(F.col("_is_object") & F.col("_fits")), F.lit("malformed"))
         .when(F.col("f_lat").isNull() | F.col("f_lon").isNull(), F.lit("no_coordinates"))
     )
-    parsed = types.select(
+    return types.select(
         *schemas.RAW_COLUMNS,
         *[F.col(f"f_{name}") for name in fields],
         reason.alias("reason"),
         coord_key(F.col("f_lat")).alias("lat_key"),
         coord_key(F.col("f_lon")).alias("lon_key"),
     )
-    return pushdown_barrier(parsed)
 
 
 def pushdown_barrier(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.columns import coord_key, keyed_uuid, two_decimal_number, two_decimal_text
 from aerolake.functions.payload import flat_entries, flat_map, parse_object
 from aerolake.operators import ingest
+from aerolake.operators.weather_stats import condition_key
 
 
 def test_two_decimals_round_half_even_on_binary_value(spark):
@@ -126,3 +127,8 @@ def test_one_row_per_run_and_site_keeps_latest_dt(spark):
     staged = ingest.stage_weather(_raw(spark, rows)).collect()
     assert len(staged) == 1
     assert staged[0].dt.timestamp() == 1733403600
+
+
+def test_conditions_group_without_outer_white_space(spark):
+    df = spark.createDataFrame([("\tLight  Rain \r\n",)], "main string")
+    assert df.select(condition_key(F.col("main")).alias("c")).first().c == "light  rain"
