@@ -97,6 +97,30 @@ def test_similar_groups(docs, none, texts):
     assert similar_texts.similar_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("small_group", [1, 64])
+def test_similar_groups_of_edited_copies(spark, monkeypatch, small_group):
+    """Copies of one text, edited and cut so much that many are like each other but not like the original."""
+    monkeypatch.setattr(similar_texts, "SMALL_GROUP", small_group)
+    rng = random.Random(3)
+    base, rows = words(rng, 60), []
+    for _ in range(150):
+        start, own = rng.choice((0, 0, 0, 10, 15, 20)), list(base)
+        for _ in range(rng.randrange(5)):
+            own[rng.randrange(60)] = rng.choice("abcdef")
+        rows.append(own[start : 60 - rng.choice((0, 0, 5, 20))])
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in rows]
+    want, before = list(range(len(rows))), None
+    while want != before:
+        before = list(want)
+        for a, x in enumerate(sets):
+            for b in range(a):
+                if 100 * len(x & sets[b]) >= 75 * len(x | sets[b]):
+                    want[a] = want[b] = min(want[a], want[b])
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(rows)], "doc_id long, text string")
+    found = similar_texts.similar_groups(docs).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == want and 5 < len(set(want)) < 100
+
+
 def test_repeated_bytes(docs, none, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k : k + 400] for d in data for k in range(len(d) - 399))
