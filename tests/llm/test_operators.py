@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.llm import contamination, id_codec, language, packing, repeated_bytes, repeated_passages, similar_texts, spot_signatures, token_files, toxicity, url_rules
+from aerolake.llm import contamination, id_codec, language, packing, repeated_bytes, repeated_passages, shared_runs, similar_texts, spot_signatures, token_files, toxicity, url_rules
 from aerolake.llm.token_ids import IdEncoder, default_tokenizer
 from aerolake.storage import new_path
 
@@ -140,6 +140,40 @@ def test_repeated_passages(docs, none, texts):
     assert repeated_passages.without_repeats(none).count() == 0
 
 
+def test_passages_shared_inside_sentences(spark):
+    """A passage without marks, one with marks and one of short sentences, each amid other words."""
+    rng = random.Random(8)
+    plain, marked = " ".join(words(rng, 40)), f"{' '.join(words(rng, 15))}. É {' '.join(words(rng, 12))}. {' '.join(words(rng, 15))}"
+    short = " ".join(f"{' '.join(words(rng, n))}." for n in (3, 2, 4, 1, 2))
+    rows, want = [], []
+    for k, passage in enumerate((plain, marked, short) * 3):
+        before, after = " ".join(words(rng, 5 + k)), " ".join(words(rng, 6))
+        before += f". {words(rng, 1)[0]} no. " if passage == short else " "
+        rows.append((k, f"{before}{passage} {after}"))
+        want.append(rows[-1][1] if k < 3 else f"{before}{after}")
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == want
+    assert all(len(r.removed) == (k > 2) for k, r in enumerate(found))
+
+
+def test_shared_runs_are_those_of_equal_windows(spark):
+    rng = random.Random(4)
+    pool = [words(rng, 60) for _ in range(4)]
+    rows = []
+    for k in range(40):
+        parts = [p[a : a + rng.randrange(5, 50)] for p in rng.choices(pool, k=3) for a in [rng.randrange(30)]]
+        rows.append([w for p in parts for w in [*p, *words(rng, rng.randrange(3))]] if k % 8 else words(rng, 3) * 20)
+    first, want = {}, set()
+    for k, text in enumerate(rows):
+        for at in range(len(text) - 11):
+            doc, low = first.setdefault(tuple(text[at : at + 12]), (k, at))
+            if k > doc or at - low >= 12:
+                want |= {(k, w) for w in range(at, at + 12)}
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(rows)], "doc_id long, text string")
+    found = shared_runs.repeated_runs(docs, 12).collect()
+    assert {(r.doc_id, w) for r in found for w in range(r.low, r.high + 1)} == want
+
+
 def test_contamination(spark, docs, none, texts):
     items = [(1, " ".join(texts[0].split()[20:45])), (2, texts[5]), (3, ""), (4, None), (None, texts[5])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
