@@ -2,9 +2,11 @@
 
 Articles, pronouns and the like stand all through running text but hardly in
 menus, tables or lists of links.  Each of them anchors a signature: the next
-three words that are not common themselves.  The set of a text's signatures is
-its fingerprint; two copies of a story keep most of it, however their
-surroundings differ.  All of it is SQL functions.
+three words that are not common themselves.  A few runs of words chosen by their
+hash join them in every text, for those that are short or have hardly any
+anchors.  The set of a text's signatures is its fingerprint; two copies of a
+story keep most of it, however their surroundings differ.  All of it is SQL
+functions.
 """
 
 from __future__ import annotations
@@ -18,26 +20,28 @@ ANCHORS = (
     "mit no of on or para pas por que qui said say sich sur that the there this to un una und une von was were with y zu"
 ).split()
 CHAIN = 3  # words in a signature
-FEW = 6
+PLAIN = 32  # runs without an anchor in each text
 MARK = "\u0001"
 
 
 def spot_signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as 32-bit numbers in longs.
 
-    Where fewer than FEW anchors have enough words after them, every run of as
-    many words is a signature too, and a text too short even for that has one of
-    all its words.  So every text has a fingerprint, and equal texts have equal
-    ones; a null text counts as empty.
+    They are the anchored ones and the PLAIN smallest of all runs of as many
+    words, the first of which begin with marks before the text.  The rule is the
+    same for all texts, so a small edit never changes the kind of signatures.  A
+    text without words has one signature; a null text counts as empty.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     marked = F.regexp_replace(F.regexp_replace(words, rf" (?:{'|'.join(ANCHORS)})(?= )", MARK), f"{MARK}+", MARK)
     chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=((?: [^ {MARK}]+{MARK}?){{{CHAIN}}}))"), F.lit(1))
     number = lambda chain: F.xxhash64(chain).bitwiseAND(F.lit(0xFFFFFFFF))
-    found = F.array_sort(F.array_distinct(F.transform(chains, lambda c: number(F.replace(c, F.lit(MARK), F.lit(""))))))
-    runs = F.regexp_extract_all(words, F.lit(" (?=((?:[^ ]+ ){%d}))" % CHAIN), F.lit(1))
-    every = F.array_sort(F.array_union(found, F.transform(runs, lambda c: number(F.concat(F.lit(" "), F.trim(c))))))
-    return F.when(F.size(found) >= FEW, found).when(F.size(every) > 0, every).otherwise(F.array(number(F.trim(words))))
+    found = F.transform(chains, lambda c: number(F.replace(c, F.lit(MARK), F.lit(""))))
+    padded = F.concat(F.lit(f" {MARK}" * (CHAIN - 1) + " "), F.ltrim(words))
+    runs = F.regexp_extract_all(padded, F.lit(" (?=((?:[^ ]+ ){%d}))" % CHAIN), F.lit(1))
+    plain = F.slice(F.array_sort(F.array_distinct(F.transform(runs, lambda c: number(F.concat(F.lit(" "), F.trim(c)))))), 1, PLAIN)
+    every = F.array_sort(F.array_union(found, plain))
+    return F.when(F.size(every) > 0, every).otherwise(F.array(number(F.lit(""))))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -225,3 +225,15 @@ def test_spot_signatures(spark, docs, texts):
     assert found[1] == found[7] == found[8] and found[12] == found[13] and all(found)
     pair = spark.createDataFrame([([1, 2, 3], [2, 3, 4])], "a array<long>, b array<long>")
     assert pair.select(spot_signatures.likeness(F.col("a"), F.col("b"))).first()[0] == 0.5
+
+
+def test_signatures_of_texts_with_few_anchors_stay_alike(spark):
+    """One edit takes away one anchor after another; the rest of the text stays."""
+    rng = random.Random(6)
+    parts = [" ".join(words(rng, 4)) for _ in range(9)]
+    rows = [(n, " ".join(f"{'the' if k < n else 'some'} {p}" for k, p in enumerate(parts))) for n in range(10)]
+    rows += [(n, " ".join(parts[0].split()[: n - 10])) for n in (12, 13, 14)]
+    found = spark.createDataFrame(rows, "n int, text string").select("n", spot_signatures.spot_signatures(F.col("text")).alias("s"))
+    found = {r.n: set(r.s) for r in found.collect()}
+    assert all(len(found[n] & found[n + 1]) > 0.6 * len(found[n] | found[n + 1]) for n in range(9))
+    assert found[12] & found[13] and found[13] & found[14]
