@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import contamination, language, packing, repeated_bytes, repeated_passages, similar_texts, token_files, toxicity, url_rules
+from aerolake.llm import contamination, language, mixing, packing, repeated_bytes, repeated_passages, similar_texts, token_files, toxicity, url_rules, vector_clusters
 from aerolake.storage import new_path
 
 #: Host, path and verdict of the crawl's standing rules.
@@ -100,3 +100,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 400 bytes that occur elsewhere."""
     return repeated_bytes.cut_repeated_bytes(read(spark, data_dir, "documents")).drop("spans", "kept")
+
+
+def source_weights(names: list[str | None]) -> list[int]:
+    """Sources weigh 5, 2 and 1 in turn."""
+    return [(5, 2, 1)[k % 3] for k in range(len(names))]
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes, repeats counted."""
+    documents, mixed = mixing.mix(read(spark, data_dir, "documents"), source_weights)
+    return mixing.words_taken(documents, mixed).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how tight the clusters are."""
+    return vector_clusters.cluster_vectors(read(spark, data_dir, "embeddings"), seed=3)
