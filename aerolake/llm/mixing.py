@@ -165,7 +165,8 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], m
     slots = spark.range(groups).repartition(min(groups, 10_000), "id").mapInArrow(draw, SLOTS)
     pieces = blocks(placed)
     same = slots["source"].eqNullSafe(pieces["source"]) & (slots["block"] == pieces["block"])
-    taken = slots.join(pieces, same).where("low < most")
+    # Spark can't tell how many slots come out of a group, so it must not take them for a small table.
+    taken = slots.join(pieces.hint("merge"), same).where("low < most")
     n_words = F.least("high", "most") - F.col("low")
     columns = ["shard", "place", pieces["source"], "at", "doc_id", "first", n_words.alias("n_words")]
     if with_text:
