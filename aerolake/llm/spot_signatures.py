@@ -41,7 +41,8 @@ def spot_signatures(text: Column) -> Column:
     runs = F.regexp_extract_all(padded, F.lit(" (?=((?:[^ ]+ ){%d}))" % CHAIN), F.lit(1))
     plain = F.slice(F.array_sort(F.array_distinct(F.transform(runs, lambda c: number(F.concat(F.lit(" "), F.trim(c)))))), 1, PLAIN)
     every = F.array_sort(F.array_union(found, plain))
-    return F.when(F.size(every) > 0, every).otherwise(F.array(number(F.lit(""))))
+    # Bound to a name by transform: written twice, all of it would be computed twice.
+    return F.get(F.transform(F.array(every), lambda s: F.when(F.size(s) > 0, s).otherwise(F.array(number(F.lit(""))))), F.lit(0))
 
 
 def fingerprint(signatures: Column) -> Column:
