@@ -28,6 +28,8 @@ TOKEN = (
     r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
     r"|(?<![\w.+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?![\w.+-]|\s*:)"
 )
+#: Key of the object that follows each body while it is parsed.
+END = "!"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,8 +39,16 @@ def members(text: Column) -> Column:
 
 
 def parse_object(body: Column) -> Column:
-    """Marked top-level members of a body, or NULL when it is not a JSON object."""
-    return members(F.regexp_replace(body, TOKEN, '"$1=$2"'))
+    """Marked top-level members of a body, or NULL when it is not a JSON object and nothing else.
+
+    The parser stops after one value, so text behind an object would go unseen.
+    The body is therefore read as the first of two array elements; the second has an
+    unmarked key, which no body can contain.
+    """
+    marked = F.regexp_replace(body, TOKEN, '"$1=$2"')
+    both = F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{END}":null}}]')), "array<map<string,string>>", STRICT)
+    whole = F.filter(F.array(both), lambda b: (F.size(b) == 2) & F.map_contains_key(F.get(b, F.lit(1)), END))
+    return F.map_entries(F.get(F.get(whole, F.lit(0)), F.lit(0)))
 
 
 def kind(value: Column) -> Column:
@@ -67,12 +77,17 @@ def flat_entries(top: Column, deep: bool) -> Column:
 
     def lift(member: Column) -> Column:
         value = member["value"]
-        only = F.from_json(value, "array<string>", STRICT)
-        inner = members(F.get(only, 0))
-        if deep:
-            inner = F.flatten(F.transform(inner, _lift))
+
+        def only_object(elements: Column) -> Column:
+            inner = members(F.get(elements, F.lit(0)))
+            if deep:
+                inner = F.flatten(F.transform(inner, _lift))
+            return F.when((F.size(elements) == 1) & _is_object(F.get(elements, F.lit(0))), inner).otherwise(F.array(member))
+
+        # An inner transform binds the parsed array, so that it is parsed once.
+        lifted = F.transform(F.array(F.from_json(value, "array<string>", STRICT)), only_object)
         is_array = value.startswith("[") & ~value.endswith("=")
-        return F.when(is_array & (F.size(only) == 1) & _is_object(F.get(only, 0)), inner).otherwise(_lift(member))
+        return F.when(is_array, F.get(lifted, F.lit(0))).otherwise(_lift(member))
 
     return F.flatten(F.transform(top, lift))
 

@@ -52,6 +52,15 @@ def test_flatten_rules(spark):
     assert _flat(spark, "[1]", False) is None
 
 
+def test_text_around_an_object_is_refused(spark):
+    """Only white space may stand beside the object.  The bodies are broken on purpose."""
+    for behind in ("x", '{"b":2}', "]", '],"x"', "}", ",7", ',{"!":null}', ',{"!":null}] x', ',"!', "\u00a0"):
+        for deep in (False, True):
+            assert _flat(spark, '{"a":1}' + behind, deep) is None, behind
+    assert _flat(spark, ' \n{"a":1}\t ', False) == {"a": "1"}
+    assert _flat(spark, '7{"a":1}', False) is None and _flat(spark, "{}", False) == {}
+
+
 def test_flatten_keeps_order_repeats_and_number_text(spark):
     assert _flat(spark, '{"list":[{"main":{"aqi":2,"co":5.0},"components":{"co":7.0}}]}', True) == {"aqi": "2", "co": "7.0"}
     assert _flat(spark, '{"main":{"co":7.0,"co":8.50}}', False) == {"co": "8.50"}

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake import schemas
 from aerolake.operators import combine, ingest
 from aerolake.sources.tables import read_raw
 from tests import model
@@ -50,3 +51,12 @@ def test_combine_matches_model(spark, odd_dir):
         g = got[e["id"]]
         for k, v in e.items():
             assert model.isclose(g[k], v), (k, g[k], v)
+
+
+@pytest.mark.parametrize("feed", ["weather", "pollution"])
+def test_answer_with_text_behind_it_is_malformed(spark, feed):
+    """An answer cut into the next one, as a broken proxy would leave it; made up for the test."""
+    body = '{"coord":{"lon":1.5,"lat":2.5}}'
+    rows = [(k, 1, 1, None, None, None, 200, b, None) for k, b in enumerate((body, body + " ", body + body, body + " trailing"))]
+    parsed = ingest.parse_answers(spark.createDataFrame(rows, schemas.RAW_DDL), feed)
+    assert [r.reason for r in parsed.orderBy("run_id").collect()] == [None, None, "malformed", "malformed"]
