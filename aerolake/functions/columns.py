@@ -100,6 +100,11 @@ def keyed_uuid(*parts: Column | str) -> Column:
     )
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a text has nothing but white space, no-break and other Unicode spaces included."""
+    return text.rlike(r"(?U)^\s*$")
+
+
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance on a sphere of radius EARTH_RADIUS_KM."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

@@ -6,12 +6,12 @@ import math
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from aerolake.functions.columns import EARTH_RADIUS_KM, coord_key, haversine_km
+from aerolake.functions.columns import EARTH_RADIUS_KM, coord_key, epoch_to_instant, haversine_km, is_blank
 from aerolake.operators.components import connected_components
 from aerolake.shipping import ship_aerolake
 
@@ -44,7 +44,7 @@ def registry_validation(locations: DataFrame) -> DataFrame:
         ("no_coordinates", F.col("lat").isNull() | F.col("lon").isNull()),
         ("lat_out_of_range", (F.col("lat") < -90) | (F.col("lat") > 90)),
         ("lon_out_of_range", (F.col("lon") < -180) | (F.col("lon") > 180)),
-        ("no_name", F.col("name").isNull() | (F.trim(F.col("name"), F.lit(" \t\n\r\f\u000b")) == "")),
+        ("no_name", F.col("name").isNull() | is_blank(F.col("name"))),
         ("no_country", F.col("country").isNull()),
         ("shared_key", F.coalesce(F.col("_shared"), F.lit(False))),
     ]
@@ -52,6 +52,24 @@ def registry_validation(locations: DataFrame) -> DataFrame:
     return rows.select("location_id", F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("rule"))
 
 
+def complete_registry(locations: DataFrame, answers: DataFrame) -> DataFrame:
+    """Fill missing names and countries from what the weather service reports for the site.
+
+    `answers` are accepted weather answers.  Each field comes from the most recent answer that has it, so the two
+    may come from different ones.  Values that are there, blank ones included, stay as they are.
+    """
+    latest = F.struct(epoch_to_instant(F.col("f_dt")), "fetched_at", "body")
+    usable = lambda c: F.when(~is_blank(F.col(c)), latest)
+    reported = answers.groupBy("location_id").agg(*[F.max_by(f"f_{c}", usable(f"f_{c}")).alias(f"new_{c}") for c in ("name", "country")])
+    filled = {c: F.coalesce(c, f"new_{c}") for c in ("name", "country")}
+    return locations.join(reported, "location_id", "left").withColumns(filled).select(*locations.columns)
+
+
+def lacks_details() -> Column:
+    """Whether a registry row has no name or no country."""
+    return F.col("name").isNull() | F.col("country").isNull()
+
+
 def duplicate_locations(locations: DataFrame) -> DataFrame:
     rows = with_coord_keys(locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
     g = rows.groupBy(*KEY).agg(

@@ -40,3 +40,17 @@ def previous_in_order(df: DataFrame, order: list[str], carry: list[str], time_co
     prev = F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_in"))
     out = joined.withColumn("_prev", prev)
     return out.select(*df.columns, *[F.col(f"_prev.{c}").alias(prefix + c) for c in carry]).drop(b)
+
+
+def greatest_before(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add `name`: the greatest `value` of the rows of a key that come earlier, NULL where none has one.
+
+    `bucket` numbers ranges of rows in their order; only one row for each range is ordered by `keys` as a whole.
+    The keys must not be NULL.
+    """
+    earlier = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    tops = df.groupBy(*keys, bucket).agg(F.max(value).alias("_top"))
+    carried = tops.select(*keys, bucket, F.max("_top").over(ranges_before).alias("_carried"))
+    inside = df.withColumn("_inside", F.max(value).over(earlier))
+    return inside.join(carried, [*keys, bucket]).select(*df.columns, F.greatest("_inside", "_carried").alias(name))
