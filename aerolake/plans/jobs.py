@@ -10,6 +10,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from aerolake import schemas
 from aerolake.functions.payload import flat_entries, flat_map, parse_object
 from aerolake.functions.columns import two_decimal_number, two_decimal_text
-from aerolake.operators import air_quality, approx, combine, ingest, joined, quality, registry, weather_stats
-from aerolake.plans import rounds
+from aerolake.operators import air_quality, approx, combine, ingest, joined, nearby, quality, reconcile, registry, trends, warnings, weather_stats
+from aerolake.plans import polling, rounds
 from aerolake.plans.lake import Lake, new_lake_root
+from aerolake.sources import http
 from aerolake.sources.tables import both_feeds, read_raw, read_table
 
 
@@ -49,6 +51,12 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_lake_root(spark))
 
 
+def _new_namespace(spark: SparkSession) -> Lake:
+    lake = new_lake(spark)
+    lake.ensure_namespace()
+    return lake
+
+
 # -- ingest, join and history ------------------------------------------------------
 
 def _ingested(spark: SparkSession, data_dir: str, *feeds: str) -> Lake:
@@ -102,6 +110,23 @@ def run_round_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounds.run_round(lake, raw(spark, data_dir, "weather"), raw(spark, data_dir, "pollution"))
 
 
+def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and sites on which the stored history and the raw answers disagree."""
+    return reconcile.reconcile_history(joined_history(spark, data_dir), read_table(spark, data_dir, "meteo_pollution_data"))
+
+
+def poll_and_store_round(spark: SparkSession, data_dir: str, api_key: str) -> DataFrame:
+    """Poll every place of the registry now and add the results to history."""
+    transports = {feed: partial(http.UrlTransport, url, api_key) for feed, url in http.SERVICES.items()}
+    return poll_with(spark, data_dir, registry.poll_targets(read_table(spark, data_dir, "locations")), transports, api_key)
+
+
+def poll_with(spark: SparkSession, data_dir: str, targets: DataFrame, transports: polling.Transports, api_key: str) -> DataFrame:
+    """A polling round over the given places, as the next run, on top of the existing history."""
+    run_id = http.next_run_id(read_table(spark, data_dir, "poll_runs"))
+    return polling.poll_and_store(_lake_with_history(spark, data_dir), targets, transports, run_id, api_key=api_key)
+
+
 def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     lake.ensure_namespace()
@@ -226,6 +251,11 @@ def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_stats.condition_frequency(staged_weather(spark, data_dir))
 
 
+def weather_warning_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site was under an official warning."""
+    return warnings.warning_periods(warnings.warnings(raw(spark, data_dir, "weather")))
+
+
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_stats.observation_gaps(staged_weather(spark, data_dir))
 
@@ -280,6 +310,16 @@ def asof_weather_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.asof_weather_pollution(staged_weather(spark, data_dir), staged_pollution(spark, data_dir))
 
 
+def weather_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether fine dust rises or falls at each site, with and without the weather's part in it."""
+    return trends.weather_adjusted_trend(joined_history(spark, data_dir))
+
+
+def fill_missing_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine dust, estimated from nearby sites, for weather observations without a reading."""
+    return nearby.fill_missing_pm25(staged_weather(spark, data_dir), staged_pollution(spark, data_dir))
+
+
 def stratified_history_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     return joined.stratified_sample(joined_history(spark, data_dir), fraction, seed)
 
@@ -335,7 +375,9 @@ def late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.value_range_violations(staged_weather(spark, data_dir), staged_pollution(spark, data_dir))
+    """The quarantine table of impossible values, one row for each broken rule."""
+    found = quality.value_range_violations(staged_weather(spark, data_dir), staged_pollution(spark, data_dir))
+    return _new_namespace(spark).replace("value_violations", found)
 
 
 def run_attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +399,18 @@ def poll_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.registry_validation(read_table(spark, data_dir, "locations"))
+    """The quarantine table of registry rows that break a rule."""
+    found = registry.registry_validation(read_table(spark, data_dir, "locations"))
+    return _new_namespace(spark).replace("registry_violations", found)
+
+
+def complete_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the registry with one whose missing names and countries are filled from answers."""
+    locations = read_table(spark, data_dir, "locations")
+    lacking = locations.where(registry.lacks_details()).select("location_id")
+    answers = raw(spark, data_dir, "weather").join(lacking, "location_id", "left_semi")
+    completed = registry.complete_registry(locations, ingest.accepted(ingest.parse_answers(answers, "weather")))
+    return _new_namespace(spark).replace("locations", completed)
 
 
 def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """A folder of parquet tables, registered in the session catalog.
 
-Layout under ``root``:
-
 * ``landing``: both raw feeds, partitioned by feed and landing date;
 * ``meteo``, ``pollution``: staging, replaced by every round;
 * ``weather_rejects``, ``pollution_rejects``: quarantined answers of the last round;
-* ``meteo_pollution_data``: history, partitioned by ``run_bucket`` so that
-  replacing the rows of some runs rewrites only their partitions;
-* ``_pending/<token>``: results of a round before they are published.
+* ``locations``: the registry, once it has been completed;
+* ``meteo_pollution_data``: history, partitioned by ``run_bucket``.
+
+Nothing that readers see is overwritten.  Results go to a new folder, and once
+that is complete the catalog's table, or the partitions that changed, are pointed to it.  Whoever reads
+meanwhile, and everyone after a stop half way, sees the old rows or the new ones, never a part.
+Replaced folders stay until they are cleaned up with the checkpoint folder.
 
 The root should be a shared folder (the cluster's checkpoint folder is used
-when none is given), never a machine-local one.
+when none is given), never a machine-local one.  Tables that outlive the session need
+a catalog that does, and a namespace with a name.
 """
 
 from __future__ import annotations
@@ -20,7 +23,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aerolake import schemas
 from aerolake.functions.columns import utc_date
@@ -50,6 +52,11 @@ def run_bucket(run_id) -> F.Column:
     return F.when(run_id.isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(run_id), F.lit(RUN_BUCKETS))).cast("int")
 
 
+def with_run_bucket(rows: DataFrame) -> DataFrame:
+    """History rows in stored order, with their partition."""
+    return rows.select(*schemas.HISTORY_COLUMNS, run_bucket(F.col("run_id")).alias("run_bucket"))
+
+
 def clustered_for_write(df: DataFrame, *cols: str) -> DataFrame:
     """Group rows by the partition columns of a partitioned write.
 
@@ -69,21 +76,25 @@ class Lake:
         self.root = root.rstrip("/")
         self.namespace = namespace or f"aerolake_{uuid.uuid4().hex[:8]}"
 
-    # -- locations ---------------------------------------------------------
+    # -- folders -------------------------------------------------------------
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def pending(self, token: str, table: str) -> str:
-        return f"{self.root}/_pending/{token}/{table}"
+    def written(self, token: str, table: str) -> str:
+        """Where `stage` puts a step's result."""
+        return f"{self.root}/written/{token}/{table}"
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+    def _folder(self, path: str):
+        """A path and its file system, as Spark's JVM sees them."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, table: str) -> bool:
-        return self._fs_exists(self.path(table))
+        path, fs = self._folder(self.path(table))
+        return self.spark.catalog.tableExists(self.name(table)) or fs.exists(path)
+
+    def name(self, table: str) -> str:
+        return f"{self.namespace}.{table}"
 
     # -- namespace and tables -------------------------------------------------
     def ensure_namespace(self) -> None:
@@ -96,91 +107,121 @@ class Lake:
         "pollution": (schemas.POLLUTION_DDL, None),
         "weather_rejects": (schemas.REJECT_DDL, None),
         "pollution_rejects": (schemas.REJECT_DDL, None),
+        "locations": (schemas.LOCATIONS_DDL, None),
+        "registry_violations": (schemas.REGISTRY_VIOLATION_DDL, None),
+        "value_violations": (schemas.VALUE_VIOLATION_DDL, None),
     }
 
-    def _register(self, table: str) -> None:
+    def _register(self, table: str, folder: str | None = None) -> None:
         """Make the table visible to SQL as namespace.table (an external parquet table)."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return
         ddl, parts = self._DECLARED[table]
         partitioned = f" PARTITIONED BY ({parts})" if parts else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.namespace}.{table} ({ddl}) USING parquet{partitioned} "
-            f"LOCATION '{self.path(table)}'"
-        )
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet{partitioned} LOCATION '{folder or self.path(table)}'")
         if parts:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.namespace}.{table}")
-        self.spark.sql(f"REFRESH TABLE {self.namespace}.{table}")
+            path, fs = self._folder(self.path(table))
+            fs.mkdirs(path)
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+
+    def read(self, table: str, ddl: str) -> DataFrame:
+        """The rows that a table has now, with the columns of `ddl` in order."""
+        self._register(table)
+        return self.spark.table(self.name(table)).select(*schemas.columns_of(ddl))
+
+    def stage(self, token: str, table: str, df: DataFrame) -> DataFrame:
+        """Write df to a new folder and return it read back (a lineage cut)."""
+        df.write.mode("overwrite").parquet(self.written(token, table))
+        return self.spark.read.schema(df.schema).parquet(self.written(token, table))
+
+    def publish(self, token: str, table: str) -> None:
+        """Point a table to what `stage` has written under the same names."""
+        folder = self.written(token, table)
+        self._register(table, folder)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace a table with df, which may be read from it, and return it."""
+        token = uuid.uuid4().hex[:12]
+        self.stage(token, table, df)
+        self.publish(token, table)
+        return self.read(table, self._DECLARED[table][0])
 
-    def read(self, table: str, ddl: str | None = None) -> DataFrame:
-        """A table; with a DDL the declared schema is used (no inference) and columns are ordered."""
-        if ddl is None:
-            return self.spark.read.parquet(self.path(table))
-        extra = {HISTORY: ", run_bucket INT", "landing": ", fetch_date DATE"}.get(table, "")
-        df = self.spark.read.schema(ddl + extra).parquet(self.path(table))
-        return df.select(*schemas.columns_of(ddl))
+    def discard(self, token: str, table: str) -> None:
+        """Delete what `stage` has written, once nothing reads it any more."""
+        path, fs = self._folder(self.written(token, table))
+        fs.delete(path, True)
 
+    # -- history ------------------------------------------------------------------
     def ensure_history(self) -> None:
         """Create the history table if absent; existing rows are kept."""
-        if not self.exists(HISTORY):
-            empty = self.spark.createDataFrame([], StructType.fromDDL(schemas.HISTORY_DDL))
-            self._write_history(empty, mode="append")
         self._register(HISTORY)
 
     def history(self) -> DataFrame:
         return self.read(HISTORY, schemas.HISTORY_DDL)
 
-    def _write_history(self, df: DataFrame, mode: str, dynamic: bool = False) -> None:
-        out = df.select(*schemas.HISTORY_COLUMNS).withColumn("run_bucket", run_bucket(F.col("run_id")))
-        writer = clustered_for_write(out, "run_bucket").write.mode(mode).partitionBy("run_bucket")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(HISTORY))
+    def history_buckets(self, buckets: set[int]) -> DataFrame:
+        """The rows of some partitions of history; the others are not read."""
+        self._register(HISTORY)
+        rows = self.spark.table(self.name(HISTORY)).where(F.col("run_bucket").isin(buckets))
+        return rows.select(*schemas.HISTORY_COLUMNS)
 
     def seed_history(self, rows: DataFrame) -> None:
         """Load an existing history table (for example one written by earlier loads)."""
-        self._write_history(rows, mode="overwrite")
-        self._register(HISTORY)
+        self.replace_history(rows)
 
     def append_history(self, rows: DataFrame) -> None:
-        self._write_history(rows, mode="append")
-
-    def replace_history_runs(self, rows: DataFrame) -> None:
-        """Rewrite the history partitions that `rows` covers, leaving the others alone."""
-        self._write_history(rows, mode="overwrite", dynamic=True)
+        self._register(HISTORY)
+        clustered_for_write(with_run_bucket(rows), "run_bucket").write.insertInto(self.name(HISTORY))
 
     def replace_history(self, rows: DataFrame) -> None:
-        """Rewrite the whole history table (rows must not be read from it lazily)."""
-        self._write_history(rows, mode="overwrite")
+        """Replace all rows of the history table, which `rows` may be read from."""
+        self._register(HISTORY)
+        self.replace_history_buckets(rows, self._buckets())
 
-    def stage(self, token: str, table: str, df: DataFrame) -> DataFrame:
-        """Write df to a pending folder and return it read back (a lineage cut)."""
-        df.write.mode("overwrite").parquet(self.pending(token, table))
-        return self.spark.read.parquet(self.pending(token, table))
+    def replace_history_buckets(self, rows: DataFrame, buckets: set[int]) -> None:
+        """Replace the history partitions `buckets`, which hold all of `rows`; the others are left alone.
 
-    def publish(self, table: str, df: DataFrame) -> None:
-        """Replace a table with df (df must not read the table itself)."""
-        df.write.mode("overwrite").parquet(self.path(table))
-        self._register(table)
+        Each partition is switched to its new folder, or dropped if no rows are left for it.
+        """
+        folder = self.written(uuid.uuid4().hex[:12], HISTORY)
+        clustered_for_write(with_run_bucket(rows), "run_bucket").write.partitionBy("run_bucket").parquet(folder)
+        path, fs = self._folder(folder)
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        new = {int(name.partition("=")[2]) for name in names if name.startswith("run_bucket=")}
+        old, table = self._buckets(), self.name(HISTORY)
+        for bucket in sorted(new):
+            place = f"PARTITION (run_bucket = {bucket})"
+            at = f"LOCATION '{folder}/run_bucket={bucket}'"
+            self.spark.sql(f"ALTER TABLE {table} {place} SET {at}" if bucket in old else f"ALTER TABLE {table} ADD {place} {at}")
+        for bucket in sorted((buckets & old) - new):
+            self.spark.sql(f"ALTER TABLE {table} DROP PARTITION (run_bucket = {bucket})")
+        self.spark.catalog.refreshTable(table)
+
+    def _buckets(self) -> set[int]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(HISTORY)}").collect()
+        return {int(r.partition.partition("=")[2]) for r in rows}
 
     # -- landing ----------------------------------------------------------------
-    def land(self, feed_rows: DataFrame) -> DataFrame:
-        """Append raw rows (feed first) that the landing table lacks; return those rows.
+    def land(self, feed_rows: DataFrame) -> None:
+        """Append raw rows (feed first) that the landing table lacks.
 
         Exact repeats land once; landing the same input twice changes nothing.
         Only the landing dates present in the input are compared.
         """
         incoming = feed_rows.withColumn("fetch_date", utc_date(F.col("fetched_at"))).distinct()
+        token = uuid.uuid4().hex[:12]
         if self.exists("landing"):
             existing = self.spark.read.schema(schemas.LANDING_DDL + ", fetch_date DATE").parquet(self.path("landing"))
             dates = incoming.select("feed", "fetch_date").distinct()
             existing = existing.join(dates, ["feed", "fetch_date"], "left_semi")
-            new_rows = incoming.subtract(existing.select(*incoming.columns))
-        else:
-            new_rows = incoming
-        token = uuid.uuid4().hex[:12]
-        new_rows = self.stage(token, "landing", new_rows)
-        clustered_for_write(new_rows, "feed", "fetch_date").write.mode("append").partitionBy("feed", "fetch_date").parquet(self.path("landing"))
+            incoming = self.stage(token, "landing", incoming.subtract(existing.select(*incoming.columns)))
+        clustered_for_write(incoming, "feed", "fetch_date").write.mode("append").partitionBy("feed", "fetch_date").parquet(self.path("landing"))
         self._register("landing")
-        return new_rows.drop("fetch_date")
+        self.spark.sql(f"MSCK REPAIR TABLE {self.name('landing')}")
+        self.spark.catalog.refreshTable(self.name("landing"))
+        self.discard(token, "landing")
 
     def landing(self) -> DataFrame:
         return self.read("landing", schemas.LANDING_DDL)

@@ -4,9 +4,9 @@ One Spark application does what used to be three jobs run in sequence:
 
 1. land both raw feeds (checked against their declared schema) before
    anything is replaced;
-2. ingest weather and air pollution: each feed is parsed once into a pending
-   folder, and its staged rows and rejects are written beside it; staging and rejects are replaced only when both
-   ingests have succeeded, so a failed ingest leaves every table as it was;
+2. ingest weather and air pollution: each feed is parsed once, and its staged rows and
+   rejects are written to new folders; the tables are pointed to these only when both
+   ingests are complete, so a stop or a failed ingest leaves every table as it was;
 3. join the published staging tables by run and coordinate key, and append to
    history only the keys it lacks.
 
@@ -44,16 +44,19 @@ def ingest_feeds(lake: Lake, feeds: dict[str, DataFrame]) -> None:
     landed = [rows.select(F.lit(feed).alias("feed"), *schemas.RAW_COLUMNS) for feed, rows in feeds.items()]
     lake.land(reduce(DataFrame.unionByName, landed))
 
-    token, ready = uuid.uuid4().hex[:12], {}
+    token, ready = uuid.uuid4().hex[:12], []
     for feed, rows in feeds.items():
         # Parsing is the costly step: parse each feed once and derive staging and
         # rejects from the written copy (which also cuts lineage for retries).
         table, typed, columns = _STAGED[feed]
         parsed = lake.stage(token, f"{feed}_parsed", ingest.parse_answers(rows, feed))
-        ready[table] = lake.stage(token, table, ingest.table_view(ingest.keep_latest(typed(parsed), columns), columns))
-        ready[f"{feed}_rejects"] = lake.stage(token, f"{feed}_rejects", ingest.rejects(parsed))
-    for table, rows in ready.items():  # all ingests succeeded
-        lake.publish(table, rows)
+        lake.stage(token, table, ingest.table_view(ingest.keep_latest(typed(parsed), columns), columns))
+        lake.stage(token, f"{feed}_rejects", ingest.rejects(parsed))
+        ready += [table, f"{feed}_rejects"]
+    for table in ready:  # all are complete: only the catalog changes from here on
+        lake.publish(token, table)
+    for feed in feeds:
+        lake.discard(token, f"{feed}_parsed")
 
 
 def ingest_round(lake: Lake, weather_raw: DataFrame, pollution_raw: DataFrame) -> None:
@@ -99,25 +102,8 @@ def backfill(lake: Lake, poll_runs: DataFrame, weather_raw: DataFrame, pollution
 
     token = uuid.uuid4().hex[:12]
     candidates = lake.stage(token, "backfill_candidates", candidates)
-    touched = (
-        window_runs.select(run_bucket(F.col("run_id")).alias("b"))
-        .union(candidates.select(run_bucket(F.col("run_id")).alias("b")))
-        .distinct()
-    )
-    kept = (
-        lake.history()
-        .withColumn("b", run_bucket(F.col("run_id")))
-        .join(touched, "b", "left_semi")
-        .join(window_runs, "run_id", "left_anti")
-        .select(*schemas.HISTORY_COLUMNS)
-    )
-    replacement = lake.stage(token, "backfill_partitions", kept.unionByName(candidates))
-    emptied = touched.join(replacement.select(run_bucket(F.col("run_id")).alias("b")), "b", "left_anti")
-    if emptied.limit(1).count() == 0:
-        lake.replace_history_runs(replacement)
-    else:
-        # a partition loses all its rows: dynamic overwrite cannot express that
-        rest = lake.history().withColumn("b", run_bucket(F.col("run_id"))).join(touched, "b", "left_anti")
-        full = lake.stage(token, "backfill_full", rest.select(*schemas.HISTORY_COLUMNS).unionByName(replacement))
-        lake.replace_history(full)
+    runs = window_runs.union(candidates.select("run_id"))
+    touched = {r.b for r in runs.select(run_bucket(F.col("run_id")).alias("b")).distinct().collect()}
+    kept = lake.history_buckets(touched).join(window_runs, "run_id", "left_anti")
+    lake.replace_history_buckets(kept.select(*schemas.HISTORY_COLUMNS).unionByName(candidates), touched)
     return lake.history()

@@ -10,10 +10,19 @@ RAW_DDL = (
     "request_lon DOUBLE, fetched_at TIMESTAMP, status INT, body STRING, error STRING"
 )
 
+LOCATIONS_DDL = (
+    "location_id BIGINT, name STRING, country STRING, lat DOUBLE, lon DOUBLE, timezone INT, "
+    "added_at TIMESTAMP, active BOOLEAN"
+)
+
 LANDING_DDL = "feed STRING, " + RAW_DDL
 
 REJECT_DDL = RAW_DDL + ", reason STRING"
 
+# Quarantine tables: one row for each rule that a registry row or a staged value breaks.
+REGISTRY_VIOLATION_DDL = "location_id BIGINT, rule STRING"
+VALUE_VIOLATION_DDL = "feed STRING, run_id BIGINT, lat_key BIGINT, lon_key BIGINT, rule STRING, value DOUBLE"
+
 # Staging table of weather observations, in stored column order and types.
 METEO_DDL = (
     "id STRING, id_meteo STRING, lon DOUBLE, lat DOUBLE, main STRING, description STRING, "
