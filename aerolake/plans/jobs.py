@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from aerolake import schemas
 from aerolake.functions.payload import flat_entries, flat_map, parse_object
 from aerolake.functions.columns import two_decimal_number, two_decimal_text
-from aerolake.operators import air_quality, approx, combine, ingest, joined, nearby, quality, reconcile, registry, trends, warnings, weather_stats
+from aerolake.operators import air_quality, approx, combine, ingest, joined, nearby, quality, reconcile, regions, registry, summaries, trends, warnings, weather_stats
 from aerolake.plans import polling, rounds
+from aerolake.plans.delivery import deliver
 from aerolake.plans.lake import Lake, new_lake_root
 from aerolake.sources import http
 from aerolake.sources.tables import both_feeds, read_raw, read_table
@@ -152,6 +153,12 @@ def export_history_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*schemas.HISTORY_COLUMNS, "obs_date")
 
 
+def deliver_history(spark: SparkSession, data_dir: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Append history to another store, a new folder of parquet files by default, and return the store."""
+    history = run_round_to_history(spark, data_dir)
+    return deliver(history, fmt, options or {"path": new_lake_root(spark, "delivered")})
+
+
 def dedupe_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from aerolake.plans.history import dedupe_history
 
@@ -229,6 +236,17 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_quality.pollution_episodes(staged_pollution(spark, data_dir))
 
 
+def period_dust_statistics(spark: SparkSession, data_dir: str, periods: list[summaries.Period] | None = None) -> DataFrame:
+    """Store daily summaries of dust, and answer periods from them: all months and the whole span by default."""
+    daily = _new_namespace(spark).replace("dust_summaries", summaries.daily_dust(staged_pollution(spark, data_dir)))
+    return summaries.period_dust_statistics(daily, summaries.covered_periods(daily) if periods is None else periods)
+
+
+def regional_pollution_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pollution episodes of neighbouring sites, joined into events."""
+    return regions.regional_pollution_events(pollution_episodes(spark, data_dir))
+
+
 def aqi_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_quality.aqi_level_transitions(staged_pollution(spark, data_dir))
 
@@ -256,6 +274,11 @@ def weather_warning_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return warnings.warning_periods(warnings.warnings(raw(spark, data_dir, "weather")))
 
 
+def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site's temperature most likely shifted against its neighbours."""
+    return regions.station_breaks(staged_weather(spark, data_dir))
+
+
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_stats.observation_gaps(staged_weather(spark, data_dir))
 
@@ -320,6 +343,11 @@ def fill_missing_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearby.fill_missing_pm25(staged_weather(spark, data_dir), staged_pollution(spark, data_dir))
 
 
+def pollution_source_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which wind directions high pollution reaches each site."""
+    return joined.pollution_source_directions(joined_history(spark, data_dir))
+
+
 def stratified_history_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     return joined.stratified_sample(joined_history(spark, data_dir), fraction, seed)
 

@@ -108,6 +108,7 @@ class Lake:
         "weather_rejects": (schemas.REJECT_DDL, None),
         "pollution_rejects": (schemas.REJECT_DDL, None),
         "locations": (schemas.LOCATIONS_DDL, None),
+        "dust_summaries": (schemas.DUST_SUMMARY_DDL, None),
         "registry_violations": (schemas.REGISTRY_VIOLATION_DDL, None),
         "value_violations": (schemas.VALUE_VIOLATION_DDL, None),
     }

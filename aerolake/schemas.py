@@ -23,6 +23,9 @@ REJECT_DDL = RAW_DDL + ", reason STRING"
 REGISTRY_VIOLATION_DDL = "location_id BIGINT, rule STRING"
 VALUE_VIOLATION_DDL = "feed STRING, run_id BIGINT, lat_key BIGINT, lon_key BIGINT, rule STRING, value DOUBLE"
 
+# Counts and quantile sketches of dust, one row for each site, day and measure.
+DUST_SUMMARY_DDL = "lat_key BIGINT, lon_key BIGINT, day DATE, measure STRING, n BIGINT, sketch BINARY"
+
 # Staging table of weather observations, in stored column order and types.
 METEO_DDL = (
     "id STRING, id_meteo STRING, lon DOUBLE, lat DOUBLE, main STRING, description STRING, "
