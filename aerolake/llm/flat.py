@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes worked on at a time; intermediate arrays take some tens of times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -29,7 +29,7 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Split batches so that a text column has about `most` bytes in each, whatever the row lengths."""
     for batch in batches:
         if not len(batch):

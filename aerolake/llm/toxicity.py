@@ -94,6 +94,10 @@ class Trie:
         return None
 
 
+#: Words remembered in each Python process, about 15 MB.
+MAX_SEEN = 100_000
+
+
 @dataclass
 class ToxicityModel:
     weights: dict[str, float]  # how surely a term marks a toxic text
@@ -106,7 +110,7 @@ class ToxicityModel:
     def term(self, word: str) -> str | None:
         if self._trie is None:
             self._trie = Trie(list(self.weights))
-        if len(self._seen) > 500_000:
+        if len(self._seen) >= MAX_SEEN:
             self._seen.clear()
         found = self._seen[word] = None if word in self.ordinary else self._trie.match(word)
         return found
