@@ -30,7 +30,11 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Split batches so that a text column has about `most` bytes in each, whatever the row lengths."""
+    """Split batches so that a text column has about `most` bytes in each, whatever the row lengths.
+
+    Python processes outlive their tasks, so free memory is handed back after the last batch.
+    """
+    batch = None
     for batch in batches:
         if not len(batch):
             yield batch
@@ -42,3 +46,5 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most:
             last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(first, last - first)
             first = last
+    del batch
+    pa.default_memory_pool().release_unused()

@@ -94,8 +94,8 @@ class Trie:
         return None
 
 
-#: Words remembered in each Python process, about 15 MB.
-MAX_SEEN = 100_000
+#: Words remembered in each Python process, about 70 MB.
+MAX_SEEN = 500_000
 
 
 @dataclass
