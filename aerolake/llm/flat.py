@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,4 +48,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most:
             yield batch.slice(first, last - first)
             first = last
     del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand this process's free memory back to the machine; C libraries other than glibc do so by themselves."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
