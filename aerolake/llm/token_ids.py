@@ -29,8 +29,6 @@ BYTE_SYMBOLS = {b: 289 + i for i, b in enumerate([*range(127, 161), 173])}
 #: Some libraries count these as white space, others don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-_ENCODERS: dict[int, "IdEncoder"] = {}
-
 
 def default_tokenizer() -> str:
     """Path of the word-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -42,20 +40,34 @@ def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class TokenizerFile:
+    """A tokenizer file's text, and the encoder that each Python process builds from it."""
+
+    def __init__(self, text: str):
+        self.text, self._encoder = text, None
+
+    def __getstate__(self) -> dict:
+        return {"text": self.text, "_encoder": None}
+
+    def encoder(self) -> "IdEncoder":
+        if self._encoder is None:
+            self._encoder = IdEncoder(self.text)
+        return self._encoder
+
+
 class SharedTokenizer:
-    """A tokenizer file read once on the driver and sent to the executors."""
+    """A tokenizer file read once on the driver and sent to the executors.
+
+    Encoders belong to the broadcast, so Spark frees them with it once other work goes on.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         with open(path or default_tokenizer(), encoding="utf-8") as f:
-            self._text = spark.sparkContext.broadcast(f.read())
+            self._file = spark.sparkContext.broadcast(TokenizerFile(f.read()))
 
     def encoder(self) -> "IdEncoder":
         """The encoder of this Python process (built at its first use)."""
-        text = self._text.value
-        key = hash(text)
-        if key not in _ENCODERS:
-            _ENCODERS[key] = IdEncoder(text)
-        return _ENCODERS[key]
+        return self._file.value.encoder()
 
 
 class IdEncoder:
