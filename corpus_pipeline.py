@@ -9,6 +9,8 @@ by itself and no stage recomputes an earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,17 @@ from aerolake.llm import contamination, jobs, packing, repeated_passages, simila
 from aerolake.storage import stored
 
 
+def keeping_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `work` leaves of docs, with all their columns: only doc_id and text go by names that it knows."""
+    aside = {c: f"_column_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    left = work(docs.withColumnsRenamed(aside))
+    return left.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the limit."""
+    """Documents whose toxicity score stays below the limit; null and empty texts do."""
     model = jobs.toxicity_model(docs, jobs.read(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("score") < jobs.TOXIC_FROM).select(*docs.columns)
+    return keeping_columns(docs, lambda d: toxicity.score(d, model).where(F.col("score") < jobs.TOXIC_FROM))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +39,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents less the passages that an earlier one has; documents of which nothing is left go."""
-    kept = repeated_passages.without_repeats(docs).where("size(removed) = 0 or trim(text) <> ''")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Documents less the passages that an earlier one has; documents of which nothing is left go.
+
+    Null texts and those that were empty before stay.  `n_chars` follows the text where there is such a column.
+    """
+    kept = keeping_columns(docs, lambda d: repeated_passages.without_repeats(d).where("size(removed) = 0 or trim(text) <> ''"))
+    lengths = {c: F.length("text").cast(t) for c, t in docs.dtypes if c == "n_chars"}
+    return kept.withColumns(lengths) if lengths else kept
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which no run of benchmark words occurs."""
-    return contamination.clean_documents(docs, jobs.read(spark, sf_dir, "benchmark"))
+    """Documents in which no run of benchmark words occurs; null and empty texts hold none."""
+    return keeping_columns(docs, lambda d: contamination.clean_documents(d, jobs.read(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
