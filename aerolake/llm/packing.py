@@ -106,50 +106,78 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[int]]:
-    """Dissolve the emptiest sequences by exchanges that raise the sum of squared fills.
+def improve(bins: list[list[int]], lengths: np.ndarray, size: int, near: int = 512) -> list[list[int]]:
+    """Dissolve underfull sequences by exchanges within neighbourhoods of up to `near` of them.
 
-    Every exchange carries tokens from the emptiest sequence to a fuller one.
-    It ends when the number of sequences reaches the least possible one, or no
-    exchange is left for the emptiest sequence.
+    Each neighbourhood gets emptier and fuller sequences alike.  One whose free
+    places don't add up to a sequence can't lose any and is left as it is.
     """
-    least = -(-int(lengths.sum()) // size)
-    fill = [int(lengths[b].sum()) for b in bins]
-    order = sorted((k for k in range(len(bins)) if fill[k] < size), key=lambda k: fill[k])
-    gone = 0
-    for donor in order:
-        if len(bins) - gone <= least or sum(size - fill[k] for k in order if k != donor and bins[k]) < fill[donor]:
-            break
-        moved = True
-        while bins[donor] and moved:
-            moved = False
-            for k in order:
-                if k == donor or not bins[k] or fill[k] < fill[donor] or fill[k] == size or not bins[donor]:
-                    continue
-                give, take = best_exchange(bins[donor], bins[k], lengths, size - fill[k])
-                if give:
-                    gain = int(lengths[give].sum() - (lengths[take].sum() if take else 0))
-                    bins[k] = [x for x in bins[k] if x not in take] + give
-                    bins[donor] = [x for x in bins[donor] if x not in give] + take
-                    fill[k], fill[donor], moved = fill[k] + gain, fill[donor] - gain, True
-        if bins[donor]:
-            break
-        gone += 1
+    fill = np.array([lengths[b].sum() for b in bins], np.int64)
+    underfull = [k for k in np.argsort(fill, kind="stable").tolist() if fill[k] < size]
+    parts = -(-len(underfull) // near)
+    out = [b for b, f in zip(bins, fill, strict=True) if f >= size]
+    for part in range(parts):
+        out += exchange([bins[k] for k in underfull[part::parts]], lengths, size)
+    return out
+
+
+def exchange(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[int]]:
+    """Give one or two pieces, for one or none, to sequences at least as full until that gains nothing.
+
+    Every exchange carries tokens to the fuller side, so the sum of squared
+    fills grows.  Each sequence in turn gives away what it can, emptiest first.
+    It ends when as few sequences are left as their tokens need, or when a whole
+    round brings no exchange.
+    """
+    fill = np.array([lengths[b].sum() for b in bins], np.int64)
+    least, left = -(-int(fill.sum()) // size), len(bins)
+    returns = np.full((len(bins), 2 + max(map(len, bins), default=0)), size + 1)  # what each could give back; size + 1: nothing there
+
+    def note(k: int) -> None:
+        nonlocal returns
+        if len(bins[k]) >= returns.shape[1]:
+            returns = np.pad(returns, ((0, 0), (0, len(bins[k]))), constant_values=size + 1)
+        returns[k] = size + 1
+        returns[k, 0] = 0
+        returns[k, 1 : len(bins[k]) + 1] = lengths[bins[k]]
+
+    for k in range(len(bins)):
+        note(k)
+    moved = True
+    while moved and left > least:
+        moved = False
+        for donor in np.argsort(fill, kind="stable").tolist():
+            while bins[donor] and left > least:
+                takers = np.flatnonzero((fill >= fill[donor]) & (fill < size))
+                takers = takers[takers != donor]
+                found = best_exchange(lengths[bins[donor]], returns[takers], size - fill[takers], fill[takers] - fill[donor])
+                if not found:
+                    break
+                give, row, back = found
+                taker, moved = int(takers[row]), True
+                given = [bins[donor][x] for x in give]
+                taken = [bins[taker].pop(back - 1)] if back else []
+                bins[taker] += given
+                bins[donor] = [x for x in bins[donor] if x not in given] + taken
+                for k in (donor, taker):
+                    fill[k] = lengths[bins[k]].sum()
+                    note(k)
+                left -= not bins[donor]
     return [b for b in bins if b]
 
 
-def best_exchange(donor: list[int], taker: list[int], lengths: np.ndarray, room: int) -> tuple[list[int], list[int]]:
-    """What to give and take back so that the taker gains most tokens, at most `room`."""
-    gifts = [[a] for a in donor] + [[a, b] for i, a in enumerate(donor) for b in donor[i + 1 :]]
-    returns: list[list[int]] = [[]] + [[a] for a in taker]
-    pairs = [[a, b] for i, a in enumerate(taker) for b in taker[i + 1 :]]
-    best, found = 0, ([], [])
-    size_of = lambda items: sum(int(lengths[x]) for x in items)
-    for few, many in ((gifts, returns), ([[a] for a in donor], pairs)):
-        back = np.array([size_of(x) for x in many], np.int64)
-        for give in few if len(back) else []:
-            gain = size_of(give) - back
-            gain[gain > room] = 0
-            if gain.max() > best:
-                best, found = int(gain.max()), (give, many[int(gain.argmax())])
+def best_exchange(own: np.ndarray, returns: np.ndarray, room: np.ndarray, ahead: np.ndarray) -> tuple[tuple[int, ...], int, int] | None:
+    """Places of the pieces to give, the taker's row and the column of what it returns, for the largest growth of squares."""
+    _, kinds = np.unique(own, return_index=True)
+    gifts = {int(own[a]): (int(a),) for a in kinds}
+    for i, a in enumerate(own.tolist()):
+        for j in range(i + 1, len(own)):
+            gifts.setdefault(a + int(own[j]), (i, j))
+    best, found = 0, None
+    for total, give in gifts.items() if len(room) else ():
+        gain = total - returns
+        growth = np.where((gain > 0) & (gain <= room[:, None]), gain * (gain + ahead[:, None]), 0)
+        at = int(growth.argmax())
+        if growth.flat[at] > best:
+            best, found = int(growth.flat[at]), (give, *divmod(at, returns.shape[1]))
     return found
