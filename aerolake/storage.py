@@ -9,13 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.plans.lake import shared_folder
 
 
+#: Spark's setting to delete the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the session's checkpoint folder."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df once and read it back: later steps neither repeat its work nor depend on its executors."""
-    path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write df once and read it back: later steps neither repeat its work nor depend on its executors.
+
+    The write's shuffle files go when it ends, so a job of many steps never has those of all steps on disk.
+    """
+    spark = df.sparkSession
+    path, before = new_path(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
