@@ -23,7 +23,8 @@ MAX_CHUNKS = 600_000
 #: Words whose ids are their merges alone: nothing is left to normalise or split.
 LOWER_WORD = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
 #: Marks that end a word; letters and marks are always split, so they may stand apart.
-LAST_MARKS = re.compile(r"(?<=[^\W\d_])([.,;:!?*$%&#|]+)(?=\s|$)")
+#: It begins with a mark and looks back from there, so the search skips all else at once.
+LAST_MARKS = re.compile(r"[.,;:!?*$%&#|](?<=[^\W\d_].)[.,;:!?*$%&#|]*(?=\s|$)")
 #: Byte-level models spell the bytes 127 to 160 and 173 as the characters from 289 on, in order.
 BYTE_SYMBOLS = {b: 289 + i for i, b in enumerate([*range(127, 161), 173])}
 #: Some libraries count these as white space, others don't.
@@ -107,8 +108,8 @@ class IdEncoder:
             text = lower  # one to one within these characters, and the tokenizer does the same
         except UnicodeEncodeError:
             pass
-        chunks, known = LAST_MARKS.sub(r" \1", text).split(), self._known
-        new = [c for c in set(chunks) if c not in known]
+        chunks, known = LAST_MARKS.sub(r" \g<0>", text).split(), self._known
+        new = list(set(chunks).difference(known))
         if new:
             if len(known) + len(new) > MAX_CHUNKS:
                 known.clear()
