@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from aerolake.llm import contamination, id_codec, language, packing, repeated_bytes, repeated_passages, shared_runs, similar_texts, spot_signatures, token_files, toxicity, url_rules
 from aerolake.llm.token_ids import IdEncoder, default_tokenizer
@@ -62,13 +64,40 @@ def test_codec_round_trip(n, kinds):
             id_codec.decode(segment[:-40] + bytes(40))
 
 
+def test_a_damaged_block_leaves_the_others_readable():
+    ids = np.random.default_rng(3).geometric(0.01, 5000).astype("<u4")
+    segment = id_codec.encode(np.array([1]), np.array([5000]), ids)
+    broken = segment[:-500] + bytes([segment[-500] ^ 255]) + segment[-499:]
+    blocks = id_codec.read_blocks(broken)[2]
+    assert blocks[4] is None and np.concatenate([blocks[k] for k in range(4)]).tolist() == ids[:4096].tolist()
+    assert {k: b.tolist() for k, b in id_codec.read_blocks(segment, [3, 1])[2].items()} == {k: ids[1024 * k : 1024 * (k + 1)].tolist() for k in (3, 1)}
+    with pytest.raises(id_codec.Damaged):
+        id_codec.decode(broken)
+
+
+def test_shares_follow_each_blocks_own_frequencies():
+    """Blocks of rare ids only cost less than the segment's frequencies would give them."""
+    rng = np.random.default_rng(4)
+    ids = np.concatenate([rng.integers(0, 16, 200 * 1024), rng.integers(16, 4112, 4 * 1024)]).astype("<u4")
+    mixed = rng.permutation(ids)
+    size = [len(id_codec.encode(np.array([1]), np.array([len(x)]), x)) for x in (ids, mixed)]
+    assert size[0] < 0.97 * size[1]
+    assert id_codec.decode(id_codec.encode(np.array([1]), np.array([len(ids)]), ids))[2].tolist() == ids.tolist()
+
+
 def test_token_files(spark, docs, none, texts):
     path = new_path(spark, "token-files")
     token_files.write_token_files(docs, path)
     rows = token_files.read_token_files(spark, path, with_ids=True).orderBy("doc_id").collect()
     assert [r.doc_id for r in rows] == list(range(len(texts)))
     assert [r.start for r in rows] == np.cumsum([0, *[r.n_tokens for r in rows]])[:-1].tolist()
-    assert all(len(r.ids) == r.n_tokens and r.ids[-1] == 1 for r in rows)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for r, text in zip(rows, texts, strict=True):
+        want = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        assert r.ids == want and r.n_tokens == len(want) and r.ids_crc32 == zlib.crc32(np.array(want, "<u4").tobytes())
+    path = new_path(spark, "token-files")
+    token_files.write_token_files(none, path)
+    assert token_files.read_token_files(spark, path).count() == 0
 
 
 def test_packing(docs, none):
