@@ -468,6 +468,13 @@ def pm25_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.pm25_nowcast(joined_history(spark, data_dir))
 
 
+def pm25_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine dust at each site, forecast a day ahead, from the instant on at which the models' training ends."""
+    from aerolake.operators import forecast, models
+
+    return forecast.pm25_forecast(staged_pollution(spark, data_dir), models.SPLIT_AT)
+
+
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from aerolake.operators import models
 
