@@ -7,8 +7,9 @@ benchmark words are kept; for ordinary text that is a tiny part.  Every window
 of every item is then looked up by binary search, which gives all its places
 in the batch; adjoining places merge into the longest verbatim matches.
 
-The benchmark is sent to the executors in blocks of a set size, one pass over
-the documents for each, so it may grow beyond what a task can hold.
+The benchmark is sent to the executors in blocks of a set number of words, one pass
+over the documents for each, so it may grow beyond what a task can hold.  Items
+that are longer are cut into parts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from aerolake.llm.flat import small_batches
 from aerolake.shipping import ship_aerolake
+from aerolake.storage import stored
 
 #: Bytes that separate words: all of ASCII but digits and letters; capitals become lower case.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -40,25 +42,36 @@ class Benchmark:
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.window = window
         self.ids: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set[str]] = {}
-        for name, text in items:
-            words = [self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text)]
-            for k in range(max(1, len(words) - window + 1) if words else 0):
-                windows.setdefault(tuple(words[k : k + window]), set()).add(name)
-        self.items = [sorted(x) for x in windows.values()]
-        self.lengths = np.array([len(w) for w in windows], np.int64)
-        self.shortest = int(self.lengths.min()) if windows else 0
-        table = np.zeros((len(windows), window), ">u4")
-        for row, w in zip(table, windows, strict=True):
-            row[: len(w)] = w
-        upper = table.copy()
+        self.names = [name for name, _ in items]
+        rows, lengths, owners = [np.zeros((0, window), np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k, (_, text) in enumerate(items):
+            words = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text)], np.uint32)
+            if len(words):
+                length = min(window, len(words))
+                found = np.lib.stride_tricks.sliding_window_view(words, length)
+                rows.append(np.pad(found, ((0, 0), (0, window - length))))
+                lengths.append(np.full(len(found), length))
+                owners.append(np.full(len(found), k))
+        table, owner = np.concatenate(rows).astype(">u4"), np.concatenate(owners)
+        _, first, which = np.unique(_keys(table), return_index=True, return_inverse=True)
+        self.lengths = np.concatenate(lengths)[first]
+        self.shortest = int(self.lengths.min()) if len(first) else 0
+        upper = table[first]
+        self.low = _keys(upper)
+        upper = upper.copy()
         upper[np.arange(window) >= self.lengths[:, None]] = 0xFFFFFFFF
-        self.low, self.high = _keys(table), _keys(upper)
+        self.high = _keys(upper)
+        order = np.argsort(which, kind="stable")
+        self.owners, self.starts = owner[order], np.searchsorted(which[order], np.arange(len(first) + 1))
+
+    def items(self, number: int) -> set[str]:
+        """Names of the items that have a window."""
+        return {self.names[k] for k in self.owners[self.starts[number] : self.starts[number + 1]].tolist()}
 
     def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places (window number, position) of all windows in `words`; 0 is any other word."""
         none = np.zeros(0, np.int64)
-        if not self.items:
+        if not len(self.low):
             return none, none
         ends = np.concatenate([np.flatnonzero(words == 0), [len(words)]])
         at = np.flatnonzero(words)
@@ -89,7 +102,25 @@ def spans_of(hit: np.ndarray) -> list[tuple[int, int]]:
     return [(int(a), int(b - a)) for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_items: int = 20_000) -> DataFrame:
+def item_parts(benchmark: DataFrame, window: int, most: int) -> DataFrame:
+    """`name, text, n`: items in parts of at most `most` windows, which together have all of an item's windows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows = []
+            for name, text in zip(batch.column("name").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                words = words_of(text)
+                for k in range(0, max(1, len(words) - window + 1) if words else 0, most):
+                    part = words[k : k + most + window - 1]
+                    rows.append((name, b" ".join(part).decode(), len(part)))
+            columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["name", "text", "n"])
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), "text")
+    return items.mapInArrow(cut, "name string, text string, n long")
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 500_000) -> DataFrame:
     """Add n_words, n_hit, items and spans to the rows of docs (which need a `text`).
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z in
@@ -99,29 +130,30 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
     sorted) with an occurrence, and `spans` has the longest verbatim runs as
     word positions.  Texts and items that are null or without words match
     nothing; repeated rows are judged alike; items without item_id are named
-    by an empty string.
+    by an empty string.  Columns of docs with one of the new names, in capitals or not, are
+    replaced.  An index of about `block_words` words is sent to the executors at a time.
     """
     spark = docs.sparkSession
     ship_aerolake(spark)
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), "text")
-    blocks = max(1, -(-items.count() // block_items))
-    items = items.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)))
+    parts = stored(item_parts(benchmark, window, max(1, block_words // 10)), "benchmark-parts")
+    blocks = max(1, -(-(parts.agg(F.sum("n")).first()[0] or 0) // block_words))
+    parts = parts.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)))
     result = docs
     for k in range(blocks):
-        rows = [(r["name"], r["text"]) for r in items.where(F.col("block") == k).toLocalIterator()]
-        result = _add_hits(result, spark.sparkContext.broadcast(rows), window, first=k == 0)
+        rows = [(r["name"], r["text"]) for r in parts.where(F.col("block") == k).toLocalIterator()]
+        result = _add_hits(result, spark.sparkContext.broadcast(Benchmark(rows, window)), first=k == 0)
     return result
 
 
-def _add_hits(docs: DataFrame, rows, window: int, first: bool) -> DataFrame:
+def _add_hits(docs: DataFrame, index, first: bool) -> DataFrame:
     """Judge by one block of items, on top of what earlier blocks have found."""
-    own = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "spans")]
+    own = [c for c in docs.columns if c.lower() not in ("n_words", "n_hit", "items", "spans")]
     before = [] if first else ["items", "spans"]
     schema = docs.select(*own).schema
     schema = StructType([*schema.fields, *StructType.fromDDL(FOUND).fields])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Benchmark(rows.value, window)
+        known = index.value
         number = known.ids.get
         for batch in small_batches(batches):
             words, ends = [], [0]
@@ -138,7 +170,7 @@ def _add_hits(docs: DataFrame, rows, window: int, first: bool) -> DataFrame:
             doc = np.searchsorted(ends, at, "right") - 1
             items: list[set[str]] = [set() for _ in range(len(batch))]
             for d, w in set(zip(doc.tolist(), which.tolist(), strict=True)):
-                items[d].update(known.items[w])
+                items[d].update(known.items(w))
             if not first:
                 for d, (names, spans) in enumerate(zip(batch.column("items").to_pylist(), batch.column("spans").to_pylist(), strict=True)):
                     items[d].update(names)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.flat import small_batches, text_slices
@@ -26,10 +26,14 @@ from aerolake.shipping import ship_aerolake
 BUCKETS = 1 << 13
 #: Letters a-z and all non-ASCII bytes have numbers of their own; anything else parts words.
 KIND = np.array([b - 96 if 97 <= b <= 122 else b - 100 if b >= 128 else 0 for b in range(256)], np.int32)
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # and some other numbers, such as fractions
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 def trigrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bucket of the trigram around each byte, ends); -1 where no letter is in the middle."""
     for first, data, ends in text_slices(pc.utf8_lower(texts)):
@@ -77,24 +81,23 @@ class LanguageModel:
         return best, ordered[:, -1], second > ordered[:, -1] / 2
 
 
-def train(labelled: DataFrame, sample_rows: int = 2000, most_languages: int = 256, rounds: int = 200) -> LanguageModel:
+def train(labelled: DataFrame, sample_rows: int = 2000, rounds: int = 200) -> LanguageModel:
     """Learn from `text, lang`; rows without text or language are passed over.
 
-    About `sample_rows` texts, spread evenly over the `most_languages` most
-    frequent languages and chosen by a hash of the text, reach the driver as
-    trigram counts.  That bound is all that keeps the fit small; the choice of
-    rows does not depend on partitioning.
+    Every language gives equally many different texts, those with the smallest
+    hashes, or all if it has fewer.  About `sample_rows` texts, or one of each
+    language if those are more, reach the driver as trigram counts.  That bound
+    is all that keeps the fit small; neither copies nor partitioning change the choice.
     """
     spark = labelled.sparkSession
     ship_aerolake(spark)
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    if not counts:
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
+    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
+    if not languages:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((BUCKETS, 1), np.float32), np.zeros(1), np.ones(1))
-    languages = sorted(r["lang"] for r in counts)
-    share = {r["lang"]: sample_rows / len(counts) / r["count"] for r in counts}
-    limit = F.create_map(*[x for lang, s in share.items() for x in (F.lit(lang), F.lit(int(min(1, s) * 1_000_000)))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(limit, F.col("lang")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    least = rows.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= max(1, sample_rows // len(languages)))
+    chosen = rows.join(F.broadcast(least.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -104,8 +107,10 @@ def train(labelled: DataFrame, sample_rows: int = 2000, most_languages: int = 25
             lists = [pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), *lists], ["lang", "bucket", "n"])
 
-    sample = [r for r in chosen.mapInArrow(counted, "lang string, bucket array<long>, n array<long>").toLocalIterator() if r["bucket"]]
-    return fit(languages, [languages.index(r["lang"]) for r in sample], [(r["bucket"], r["n"]) for r in sample], rounds)
+    counts = chosen.mapInArrow(counted, "lang string, bucket array<long>, n array<long>")
+    sample = sorted((r for r in counts.toLocalIterator() if r["bucket"]), key=lambda r: (r["lang"], r["bucket"], r["n"]))
+    number = {lang: k for k, lang in enumerate(languages)}
+    return fit(languages, [number[r["lang"]] for r in sample], [(r["bucket"], r["n"]) for r in sample], rounds)
 
 
 def fit(languages: list[str], lang: list[int], grams: list[tuple[list[int], list[int]]], rounds: int) -> LanguageModel:
@@ -136,11 +141,12 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letters is `und` with score 0, as is every
     text if nothing was learned.  Whole texts count, whatever their length.
+    Columns with one of the new names, in capitals or not, are replaced.
     """
     spark = docs.sparkSession
     ship_aerolake(spark)
     shared = spark.sparkContext.broadcast(model)
-    own = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
+    own = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "ambiguous")]
     schema = docs.select(*own).schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +160,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if len(full):
                     margins[first + full] = np.add.reduceat(table[bucket], ends[full], axis=0, dtype=np.float64)
                     seen[first + full] = np.add.reduceat(bucket >= 0, ends[full], dtype=np.int64)
-            letters = np.array([bool(t and LETTER.search(t)) for t in batch.column("text").to_pylist()], bool) & (len(known.languages) > 0)
+            letters = np.array([has_letter(t or "") for t in batch.column("text").to_pylist()], bool) & (len(known.languages) > 0)
             best, score, close = np.full(len(batch), len(names) - 1), np.zeros(len(batch)), np.zeros(len(batch), bool)
             if letters.any():
                 best[letters], score[letters], close[letters] = known.decode(margins[letters] / np.maximum(1, seen[letters])[:, None] + known.bias)

@@ -144,12 +144,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, most_term
     At most `sample_rows` labels count, chosen by a hash of their ids.  Words
     and stems that almost only toxic texts have are candidates; of these, up to
     `most_terms` are taken one by one, each for marking most toxic texts that
-    none before it marks.  Rows with a null are passed over; without rows the
+    none before it marks.  Rows with a null are passed over; copies of a text count
+    once, as toxic if at least half of their labels say so; without rows the
     starting list stands with its usual weights.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic is not null")
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(known), "doc_id").dropDuplicates(["text"])
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(known), "doc_id")
+    rows = rows.groupBy("text").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     words = F.filter(words, lambda w: F.length(w).between(3, 30))
     stems = [F.transform(F.filter(words, _has_letters(n)), _stem(n)) for n in STEM_LETTERS]
@@ -175,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, most_term
 
     terms = F.array(*[F.lit(t) for t in sorted(weights) if len(t) >= 5 and t[-1] != "*"])
     alike = ~F.col("term").endswith("*") & ~F.col("term").isin(list(weights)) & F.exists(terms, lambda t: F.levenshtein("term", t, 1) == 1)
-    near = counts.where(alike).orderBy(F.desc("n"), "term").limit(10_000).collect()
+    near = counts.where(alike).select("term", "toxic", "n").collect()  # few strings lie one edit from a term
     ordinary = frozenset(r["term"] for r in near if r["n"] >= 3 and r["toxic"] < r["n"] / 2)
     rare = [r for r in near if r["term"] not in ordinary]
     misspelled = (1 + sum(r["toxic"] for r in rare)) / (2 + sum(r["n"] for r in rare))
@@ -191,10 +193,13 @@ def _stem(n: int):
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score` (0 to 1) and `hits` to rows that have a `text`; a null text scores as an empty one."""
+    """Add `score` (0 to 1) and `hits` to rows that have a `text`; a null text scores as an empty one.
+
+    Columns with one of the new names, in capitals or not, are replaced.
+    """
     ship_aerolake(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    own = [c for c in docs.columns if c not in ("score", "hits")]
+    own = [c for c in docs.columns if c.lower() not in ("score", "hits")]
     schema = docs.select(*own).schema.add("score", "double").add("hits", "integer")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

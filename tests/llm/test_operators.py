@@ -207,7 +207,7 @@ def test_contamination(spark, docs, none, texts):
     items = [(1, " ".join(texts[0].split()[20:45])), (2, texts[5]), (3, ""), (4, None), (None, texts[5])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     one = {r.doc_id: r for r in contamination.benchmark_hits(docs, benchmark).collect()}
-    blocks = {r.doc_id: r for r in contamination.benchmark_hits(docs, benchmark, block_items=2).collect()}
+    blocks = {r.doc_id: r for r in contamination.benchmark_hits(docs, benchmark, block_words=10).collect()}
     assert one == blocks
     assert (one[0].n_hit, one[0].items, one[0].spans[0].start) == (25, ["1"], 20)
     assert (one[5].n_hit, one[5].items) == (3, ["", "2"]) and one[13].n_words == 0 and one[2].n_hit == 0
