@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.columns import local_wall_clock, utc_month
 from aerolake.operators.sequences import SITE
+from aerolake.storage import stored
 
 SPLIT_AT = 1737158400  # 2025-01-18 00:00 UTC, in epoch seconds
 CONCENTRATIONS = ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
@@ -111,7 +112,8 @@ def climate_clusters(meteo: DataFrame, pollution: DataFrame, k: int = 4) -> Data
         F.avg(_dbl("speed")).alias("speed"), F.count(F.lit(1)).alias("n_obs"))
     p = pollution.where(F.col("dt").isNotNull()).groupBy(*SITE, F.month(utc_month(F.col("dt"))).alias("month_of_year")).agg(
         F.avg(_dbl("pm2_5")).alias("pm2_5"))
-    monthly = w.join(p, [*SITE, "month_of_year"], "left")
+    # k-means reads its input many times; stored, the observations themselves are read once
+    monthly = stored(w.join(p, [*SITE, "month_of_year"], "left"), "site-months")
     # the months of the year present: at most twelve values
     months = [r[0] for r in monthly.select("month_of_year").distinct().orderBy("month_of_year").collect()]
     wide = monthly.groupBy(*SITE).pivot("month_of_year", months).agg(

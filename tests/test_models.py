@@ -5,6 +5,18 @@ from datetime import datetime
 from aerolake.operators import models
 
 
+def counted(df):
+    """df, and a counter of the rows that are computed for it."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
 def test_a_spike_at_a_stuck_station_is_scored(spark):
     columns = "id string, run_id long, lat_key long, lon_key long, dt_meteo timestamp, temp double, humidity int, speed double, pm2_5 double, pm10 double, no2 double, o3 double"
     rows = [(str(k), k, 1, 2, datetime(2025, 1, 1, k), 40.0 if k == 5 else 7.0, 50, 1.0, None, None, None, None) for k in range(12)]
@@ -20,3 +32,12 @@ def test_climate_clusters_use_every_year(spark):
     pollution = spark.createDataFrame([(s, 1, datetime(2024, 1, 1), 9.0) for s in range(4)], "lat_key long, lon_key long, dt timestamp, pm2_5 double")
     found = {r.lat_key: r.cluster for r in models.climate_clusters(meteo, pollution, k=2).collect()}
     assert found[0] == found[2] != found[1] == found[3]
+
+
+def test_clustering_computes_observations_once(spark):
+    rows = [(run, s, 1, datetime(2025, 1, 10 + run), 5.0 + s, 50 + run, 1.0 * s, 4.0 + s + run) for s in range(6) for run in range(12)]
+    columns = "run_id long, lat_key long, lon_key long, dt timestamp, temp double, humidity int, speed double, pm2_5 double"
+    observations = spark.createDataFrame(rows, columns)
+    (meteo, asked), (pollution, measured) = counted(observations), counted(observations)
+    assert models.climate_clusters(meteo, pollution, k=2).count() == 6
+    assert (asked.value, measured.value) == (72, 72)
