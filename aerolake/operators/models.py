@@ -66,14 +66,15 @@ def pm25_nowcast(history: DataFrame, max_iter: int = 60) -> DataFrame:
     the predicted row is used.
     """
     rows = history.where(F.col("dt_meteo").isNotNull() & F.col("pm2_5").isNotNull())
-    rows = rows.select(
+    # training reads its rows many times; stored, the answers behind them are parsed once
+    rows = stored(rows.select(
         "run_id", *SITE, "dt_meteo", "pm2_5",
         F.hour(local_wall_clock(F.col("dt_meteo"), F.lit(0))).alias("hour"),
         F.month(utc_month(F.col("dt_meteo"))).alias("month"),
         *[_dbl(c).alias(c) for c in WEATHER_FEATURES],
         F.col("pressure").try_cast("double").alias("pressure_d"),
         F.col("deg").try_cast("double").alias("deg_d"),
-    )
+    ), "nowcast-rows")
     train = rows.where(F.col("dt_meteo") < _split_instant())
     test = rows.where(F.col("dt_meteo") >= _split_instant())
     overall = train.agg(F.avg(_dbl("pm2_5"))).first()[0] or 0.0

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from aerolake.operators import models
 
 
@@ -34,10 +36,15 @@ def test_climate_clusters_use_every_year(spark):
     assert found[0] == found[2] != found[1] == found[3]
 
 
-def test_clustering_computes_observations_once(spark):
+def test_clustering_and_nowcast_compute_observations_once(spark):
     rows = [(run, s, 1, datetime(2025, 1, 10 + run), 5.0 + s, 50 + run, 1.0 * s, 4.0 + s + run) for s in range(6) for run in range(12)]
     columns = "run_id long, lat_key long, lon_key long, dt timestamp, temp double, humidity int, speed double, pm2_5 double"
     observations = spark.createDataFrame(rows, columns)
     (meteo, asked), (pollution, measured) = counted(observations), counted(observations)
     assert models.climate_clusters(meteo, pollution, k=2).count() == 6
     assert (asked.value, measured.value) == (72, 72)
+
+    more = {c: F.lit(1.0) for c in ("feels_like", "temp_min", "temp_max", "visibility", "sea_level", "grnd_level", "pressure", "deg")}
+    history, used = counted(observations.withColumnRenamed("dt", "dt_meteo").withColumns(more))
+    assert models.pm25_nowcast(history, max_iter=2).count() == 24
+    assert used.value == 72
