@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from aerolake.operators import models
+from aerolake.operators import models, quality
 
 
 def counted(df):
@@ -48,3 +48,13 @@ def test_clustering_and_nowcast_compute_observations_once(spark):
     history, used = counted(observations.withColumnRenamed("dt", "dt_meteo").withColumns(more))
     assert models.pm25_nowcast(history, max_iter=2).count() == 24
     assert used.value == 72
+
+
+def test_unmatched_observations_compute_each_side_once(spark):
+    columns = "run_id long, lat_key long, lon_key long, lat double, lon double, dt timestamp"
+    at = datetime(2025, 1, 1)
+    (meteo, asked), (pollution, measured) = (counted(spark.createDataFrame(rows, columns)) for rows in (
+        [(1, 10, 10, 0.001, 0.001, at), (1, 900, 900, 0.09, 0.09, at)], [(1, 12, 10, 0.0012, 0.001, at), (2, 900, 900, 0.09, 0.09, at)]))
+    found = {(r.side, r.run_id, r.lat_key): r.near_match for r in quality.unmatched_observations(meteo, pollution).collect()}
+    assert found == {("weather_only", 1, 10): True, ("weather_only", 1, 900): False, ("pollution_only", 1, 12): True, ("pollution_only", 2, 900): False}
+    assert (asked.value, measured.value) == (2, 2)
