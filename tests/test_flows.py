@@ -1,5 +1,6 @@
 """Rounds, repeated rounds, resumed appends, backfills, landing and exports."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -85,6 +86,26 @@ def test_landing_twice_changes_nothing(spark, workdir, tiny_dir):
     assert len(once) == feeds.distinct().count()
 
 
+def test_landing_again_reads_each_answer_once(spark, tmp_path):
+    """The answers are made up for the test: two of them are equal."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def body(run_id):
+        reads.add(1)
+        return f"answer {run_id}"
+
+    day = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    asked = spark.createDataFrame([("weather", k % 39, 1, 7, 1.0, 2.0, day, 200, None, None) for k in range(40)], schemas.LANDING_DDL)
+    answers = asked.withColumn("body", F.udf(body, "string")("run_id"))
+    lake = Lake(spark, str(tmp_path))
+    lake.ensure_namespace()
+    lake.land(answers.where("run_id < 9"))
+    before = reads.value
+    lake.land(answers)
+    assert reads.value - before == 40
+    assert sorted(r.body for r in lake.landing().collect()) == sorted(f"answer {k}" for k in range(39))
+
+
 def test_schema_check_refuses_coercion(spark, tiny_dir):
     raw = read_raw(spark, tiny_dir, "weather")
     with pytest.raises(SchemaMismatch):
