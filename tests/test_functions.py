@@ -2,8 +2,10 @@
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from aerolake.functions.answers import read_fields
 from aerolake.functions.columns import coord_key, keyed_uuid, two_decimal_number, two_decimal_text
 from aerolake.functions.payload import flat_entries, flat_map, parse_object
 from aerolake.operators import ingest
@@ -73,6 +75,31 @@ def test_flatten_keeps_order_repeats_and_number_text(spark):
         assert _flat(spark, broken, False) is None
 
 
+def test_fields_of_many_bodies_are_read_at_once():
+    """The bodies are made up for the test; some are broken on purpose."""
+    fields = {"t": ("text", pa.string()), "n": ("number", pa.float64()), "w": ("whole", pa.int32())}
+    cases = {
+        '{"a":{"t":1.50,"n":2},"w":-3}': ("1.50", 2.0, -3, True),
+        '{"t":"x","a":[{"t":"\u00e9=","b":{"n":7}}],"w":null}': ("\u00e9=", None, None, True),
+        '{"w":2147483647,"n":1E400}': (None, float("inf"), 2147483647, True),
+        r'{"t":"\ud800"}': ("?", None, None, True),
+        '{"t":true,"n":1}': (None, 1.0, None, False),
+        '{"w":2147483648}': (None, None, None, False),
+        '{"w":1.0,"t":"y"}': ("y", None, None, False),
+        '{"n":"5"}': (None, None, None, False),
+        '{"n":NaN}': (None, None, None, False),
+        '{"n":1}x': (None, None, None, False),
+        "[1]": (None, None, None, False),
+        None: (None, None, None, False),
+    }
+    read = [column.to_pylist() for column in read_fields(pa.array(list(cases)), fields, deep=False)]
+    assert list(zip(*read, strict=True)) == list(cases.values())
+    for body, expected in cases.items():  # alone, each is read the same way
+        assert tuple(c[0].as_py() for c in read_fields(pa.array([body], pa.string()), fields, deep=False)) == expected
+    deep = read_fields(pa.array(['{"a":[{"t":"x","b":{"n":7}}]}']), fields, deep=True)
+    assert [c[0].as_py() for c in deep] == ["x", 7.0, None, True]
+
+
 def _raw(spark, rows):
     return spark.createDataFrame(
         [(r.get("run_id", 1), 1, 7, 48.8566, 2.3522, r.get("fetched_at", "2024-12-05 12:00:00"),
